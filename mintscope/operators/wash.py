@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mintscope.functions import day_of
 from mintscope.operators.funding import exclude_listed, labelled
@@ -162,7 +161,7 @@ def flag_trades(priced: DataFrame, mt: DataFrame, sb: DataFrame, lv: DataFrame,
     for f in flags:
         t = t.withColumn(f, F.coalesce(F.col(f), F.lit(False)))
     tags = F.array_compact(F.array(*[F.when(F.col(f"{r}_filter"), F.lit(r)) for r in RULES]))
-    t = t.withColumn("wash_filters", tags.cast(T.ArrayType(T.StringType())))
+    t = t.withColumn("wash_filters", tags)
     return t.withColumn("any_filter", F.size("wash_filters") > 0).drop("_pa", "_pb", "cutoff_usd")
 
 

@@ -5,7 +5,7 @@ flows AS (
   WHERE t.call_type = 'call' AND t.success AND t.tx_success
   GROUP BY 1, 2, 3
 ),
-pools AS ({{pool_registry}}),
+pools AS ({{pool_attributes}}),
 edges AS (
   SELECT f.*, p.pool FROM flows f
   JOIN (SELECT DISTINCT pool FROM pools) p ON f.sender = p.pool OR f.recipient = p.pool
