@@ -17,19 +17,20 @@ BASELINE_PLATFORMS = ("harbor", "harbor_pro")
 
 
 def recent_trades(trades: DataFrame, as_of, days: int = 30, platform: str | None = None,
-                  until=None) -> DataFrame:
+                  until=None, distinct: bool = True) -> DataFrame:
     """Trades at or after midnight UTC ``days`` days before ``as_of``.
 
     There is no upper bound unless ``until`` is given (then rows strictly
-    before it). Exactly repeated rows (replayed events) appear once. The
-    bounds are constants, so they reach the parquet scan as pushed filters.
+    before it). Exactly repeated rows (replayed events) appear once unless
+    ``distinct`` is off. The bounds are constants, so they reach the parquet
+    scan as pushed filters.
     """
     out = trades.where(F.col("block_time") >= ts_literal(midnight_before(as_of, days)))
     if until is not None:
         out = out.where(F.col("block_time") < ts_literal(until))
     if platform is not None:
         out = out.where(F.col("platform") == platform)
-    return out.dropDuplicates()
+    return out.dropDuplicates() if distinct else out
 
 
 def trades_of_standard(trades: DataFrame, collections: DataFrame,

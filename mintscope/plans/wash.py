@@ -36,29 +36,42 @@ def _tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
-def trade_window(t: Tables, as_of=DEFAULT_AS_OF, until=None, days: int = WINDOW_DAYS) -> DataFrame:
-    """Distinct trades of the audit window."""
-    return tr.recent_trades(t.nft_trades, as_of, days, until=until)
+def trade_window(t: Tables, as_of=DEFAULT_AS_OF, until=None, days: int = WINDOW_DAYS,
+                 distinct: bool = True) -> DataFrame:
+    """Trades of the audit window; replayed rows once when ``distinct``.
+
+    Results that do not change when a row repeats (distinct wallets, distinct
+    pairs, maxima, distinct transaction counts) read the window with
+    ``distinct=False``: a full-row deduplication needs every column, so
+    skipping it lets the scan read only the columns those results use.
+    """
+    return tr.recent_trades(t.nft_trades, as_of, days, until=until, distinct=distinct)
 
 
 def compute_wallet_funders(t: Tables, as_of=DEFAULT_AS_OF, until=None) -> DataFrame:
     """First funder of every wallet active on the audited venues in the window."""
-    wallets = tr.active_wallets(trade_window(t, as_of, until))
+    wallets = tr.active_wallets(trade_window(t, as_of, until, distinct=False))
     found = funding.first_funders(t.chain_txs, t.address_labels, wallets)
     return found.select("wallet", "funder")
 
 
 def venue_wash_trades(t: Tables, venue: str, funders: DataFrame, as_of=DEFAULT_AS_OF,
                       until=None, blocklist: dict | None = None) -> DataFrame:
-    """Every window trade of ``venue`` with its USD value and rule flags."""
-    window = trade_window(t, as_of, until)
+    """Every window trade of ``venue`` with its USD value and rule flags.
+
+    Row counts (mt), sums (lv) and the output read the deduplicated window;
+    the other rules read the raw window, which they do not depend on.
+    """
+    raw = trade_window(t, as_of, until, distinct=False)
+    window = raw.dropDuplicates()
     venue_trades = window.where(F.col("platform") == venue)
-    base = rules.baseline_trades(window)
+    venue_raw = raw.where(F.col("platform") == venue)
     mt = rules.repeat_token_sales(rules.erc721_trades(venue_trades, t.nft_collections))
-    sb = rules.repeat_pair_sales(venue_trades, t.address_labels)
-    lv = rules.low_volume_collections(venue_trades, base)
-    hp = rules.high_price_cutoffs(venue_trades, base, rules.latest_royalties(t.royalty_updates))
-    wf = rules.funding_links(venue_trades, funders)
+    sb = rules.repeat_pair_sales(venue_raw, t.address_labels)
+    lv = rules.low_volume_collections(venue_raw, rules.baseline_trades(window))
+    hp = rules.high_price_cutoffs(venue_raw, rules.baseline_trades(raw),
+                                  rules.latest_royalties(t.royalty_updates))
+    wf = rules.funding_links(venue_raw, funders)
     priced = tr.price_in_usd(venue_trades, t.erc20_tokens, t.usd_prices,
                              since=midnight_before(as_of, WINDOW_DAYS))
     priced = priced.withColumn("day", day_of(F.col("block_time")))
@@ -107,7 +120,7 @@ def price_in_usd(spark: SparkSession, root: str) -> DataFrame:
 def active_wallets(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Distinct buyers and sellers of the audited venues in the window."""
     t = _tables(spark, root)
-    return tr.active_wallets(trade_window(t, as_of))
+    return tr.active_wallets(trade_window(t, as_of, distinct=False))
 
 
 def exclude_listed_senders(spark: SparkSession, root: str,
@@ -145,7 +158,7 @@ def repeat_pair_sales(spark: SparkSession, root: str, venue: str = "lumen",
                       as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rule sb pairs of one venue."""
     t = _tables(spark, root)
-    v = trade_window(t, as_of).where(F.col("platform") == venue)
+    v = trade_window(t, as_of, distinct=False).where(F.col("platform") == venue)
     return rules.repeat_pair_sales(v, t.address_labels)
 
 
@@ -153,9 +166,9 @@ def low_volume_collections(spark: SparkSession, root: str, venue: str = "lumen",
                            as_of=DEFAULT_AS_OF, missing_as_zero: bool = False) -> DataFrame:
     """Rule lv collections of one venue."""
     t = _tables(spark, root)
-    w = trade_window(t, as_of)
-    v = w.where(F.col("platform") == venue)
-    return rules.low_volume_collections(v, rules.baseline_trades(w), missing_as_zero=missing_as_zero)
+    v = trade_window(t, as_of, distinct=False).where(F.col("platform") == venue)
+    base = rules.baseline_trades(trade_window(t, as_of))
+    return rules.low_volume_collections(v, base, missing_as_zero=missing_as_zero)
 
 
 def low_volume_missing_as_zero(spark: SparkSession, root: str, venue: str = "lumen",
@@ -168,7 +181,7 @@ def high_price_cutoffs(spark: SparkSession, root: str, venue: str = "lumen",
                        as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rule hp cutoffs of one venue."""
     t = _tables(spark, root)
-    w = trade_window(t, as_of)
+    w = trade_window(t, as_of, distinct=False)
     v = w.where(F.col("platform") == venue)
     return rules.high_price_cutoffs(v, rules.baseline_trades(w),
                                     rules.latest_royalties(t.royalty_updates))
@@ -185,7 +198,7 @@ def funding_links(spark: SparkSession, root: str, venue: str = "lumen",
     """Rule wf pairs of one venue."""
     t = _tables(spark, root)
     funders = _shared_funders(spark, t, as_of)
-    v = trade_window(t, as_of).where(F.col("platform") == venue)
+    v = trade_window(t, as_of, distinct=False).where(F.col("platform") == venue)
     return rules.funding_links(v, funders)
 
 
