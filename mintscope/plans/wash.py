@@ -21,7 +21,7 @@ from mintscope.functions import day_of
 from mintscope.functions.time import as_utc, midnight_before, ts_literal
 from mintscope.operators import funding, trades as tr, wash as rules
 from mintscope.session import table_path, use_utc
-from mintscope.sources import Tables, publish, publish_view
+from mintscope.sources import Tables, publish, publish_view, snapshot
 
 DEFAULT_AS_OF = "2022-08-01T00:00:00+00:00"
 WINDOW_DAYS = 30
@@ -59,19 +59,19 @@ def venue_wash_trades(t: Tables, venue: str, funders: DataFrame, as_of=DEFAULT_A
                       until=None, blocklist: dict | None = None) -> DataFrame:
     """Every window trade of ``venue`` with its USD value and rule flags.
 
-    Row counts (mt), sums (lv) and the output read the deduplicated window;
-    the other rules read the raw window, which they do not depend on.
+    The deduplicated window of the venue and the baseline market is
+    computed once and kept as a snapshot that every rule reads: the window
+    is a small slice of the trade history, and the rules read it six times.
     """
-    raw = trade_window(t, as_of, until, distinct=False)
-    window = raw.dropDuplicates()
+    window = snapshot(trade_window(t, as_of, until).where(
+        F.col("platform").isin(venue, *rules.BASELINE_PLATFORMS)))
     venue_trades = window.where(F.col("platform") == venue)
-    venue_raw = raw.where(F.col("platform") == venue)
+    base = rules.baseline_trades(window)
     mt = rules.repeat_token_sales(rules.erc721_trades(venue_trades, t.nft_collections))
-    sb = rules.repeat_pair_sales(venue_raw, t.address_labels)
-    lv = rules.low_volume_collections(venue_raw, rules.baseline_trades(window))
-    hp = rules.high_price_cutoffs(venue_raw, rules.baseline_trades(raw),
-                                  rules.latest_royalties(t.royalty_updates))
-    wf = rules.funding_links(venue_raw, funders)
+    sb = rules.repeat_pair_sales(venue_trades, t.address_labels)
+    lv = rules.low_volume_collections(venue_trades, base)
+    hp = rules.high_price_cutoffs(venue_trades, base, rules.latest_royalties(t.royalty_updates))
+    wf = rules.funding_links(venue_trades, funders)
     priced = tr.price_in_usd(venue_trades, t.erc20_tokens, t.usd_prices,
                              since=midnight_before(as_of, WINDOW_DAYS))
     priced = priced.withColumn("day", day_of(F.col("block_time")))
@@ -216,7 +216,7 @@ def wash_trades(spark: SparkSession, root: str, venue: str, as_of=DEFAULT_AS_OF,
                 blocklist: dict | None = None, until=None, name: str | None = None) -> DataFrame:
     """The audit of one venue, published under ``name`` when given."""
     t = _tables(spark, root)
-    funders = _shared_funders(spark, t, as_of, until)
+    funders = _shared_funders(spark, t, as_of, until, materialize=True)
     out = venue_wash_trades(t, venue, funders, as_of, until, blocklist)
     return publish_view(out, name) if name else out
 
@@ -249,7 +249,7 @@ def wash_trades_replay(spark: SparkSession, root: str, venue: str = "lumen",
 
 
 def both_venues(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                materialize_funders: bool = False) -> DataFrame:
+                materialize_funders: bool = True) -> DataFrame:
     """The audits of both venues, sharing one published funder table."""
     t = _tables(spark, root)
     funders = _shared_funders(spark, t, as_of, materialize=materialize_funders)

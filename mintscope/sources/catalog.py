@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mintscope.session import table_path
+from mintscope.session import ensure_checkpoint_dir, table_path
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -33,3 +33,16 @@ def publish(df: DataFrame, name: str, source: str | None = None,
     written = spark.read.parquet(path).select(*df.columns)
     written.createOrReplaceTempView(name)
     return spark.table(name)
+
+
+def snapshot(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return the
+    stored copy.
+
+    Used for intermediate results that several branches of a job read (the
+    audit window, the registry call log, the router calls): the source
+    tables are scanned once instead of once per branch, and a lost executor
+    does not send the readers back to the source tables.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
