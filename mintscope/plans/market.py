@@ -124,8 +124,13 @@ def market_top_traders(spark: SparkSession, root: str, k: int = TOP_TRADERS) ->
                         "trades").orderBy(F.col("buy_volume").desc(), "wallet")
 
 
-def market_trade_feed(spark: SparkSession, root: str, newest_first: bool = True) -> DataFrame:
-    """Every sale with buyer and seller display names, newest first."""
+def market_trade_feed(spark: SparkSession, root: str, newest_first: bool = False) -> DataFrame:
+    """Every sale with buyer and seller display names.
+
+    ``newest_first`` sorts the whole feed for display; it is off by default
+    because a global sort of every sale is a full range shuffle that readers
+    paging through the feed by time do not need.
+    """
     t = _tables(spark, root)
     names = mk.wallet_names(t.address_labels)
     feed = mk.label_wallets(market_trades(spark, root), "buyer", names, "buyer_name")

@@ -311,3 +311,49 @@ def wash_trades_incremental(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     table = spark.read.parquet(path)
     return (table.where(F.col("day") >= F.lit(first_day))
             .select(*rules.WASH_COLUMNS))
+
+
+def wash_wallet_exposure(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per venue and wallet: window trades it took part in, how many were
+    flagged, and their USD volume. A self-trade counts once.
+
+    Each trade is split into its distinct parties and aggregated once by
+    (venue, wallet), so a wallet behind a large share of the trades is
+    combined map-side.
+    """
+    flagged = both_venues(spark, root, as_of)
+    parties = flagged.select(
+        "platform", "any_filter", "usd_amount",
+        F.explode(F.array_distinct(F.array("buyer", "seller"))).alias("wallet"))
+    usd = F.coalesce(F.col("usd_amount"), F.lit(0.0))
+    return (parties.where(F.col("wallet").isNotNull())
+            .groupBy("platform", "wallet")
+            .agg(F.count(F.lit(1)).alias("trades"),
+                 F.count(F.when(F.col("any_filter"), 1)).alias("flagged"),
+                 F.sum(F.when(F.col("any_filter"), usd).otherwise(0.0)).alias("flagged_usd")))
+
+
+def funder_clusters(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Wallets grouped by their first funder: per funder, the active wallets it
+    funded, the audited-venue window trades touching them (once per trade),
+    and the trades between two wallets it funded (the cluster view behind
+    rule wf)."""
+    t = _tables(spark, root)
+    funders = _shared_funders(spark, t, as_of, materialize=True)
+    trades = (trade_window(t, as_of).where(F.col("platform").isin(*tr.AUDITED_VENUES))
+              .select("tx_hash", "block_time", "platform", "nft_contract_address", "nft_token_id",
+                      "buyer", "seller", "original_amount", "currency_contract", "usd_amount",
+                      "ingested_at"))
+    fb = funders.select(F.col("wallet").alias("buyer"), F.col("funder").alias("_fb"))
+    fs = funders.select(F.col("wallet").alias("seller"), F.col("funder").alias("_fs"))
+    linked = trades.join(fb, "buyer", "left").join(fs, "seller", "left")
+    per_funder = linked.select(
+        (F.col("_fb") == F.col("_fs")).alias("_inside"),
+        F.explode(F.array_distinct(F.array_compact(F.array("_fb", "_fs")))).alias("funder"))
+    trade_counts = per_funder.groupBy("funder").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.count(F.when(F.col("_inside"), 1)).alias("internal_trades"))
+    sizes = funders.groupBy("funder").agg(F.count(F.lit(1)).alias("wallets"))
+    return (sizes.join(trade_counts, "funder", "left")
+            .select("funder", "wallets", F.coalesce("trades", F.lit(0)).cast("bigint").alias("trades"),
+                    F.coalesce("internal_trades", F.lit(0)).cast("bigint").alias("internal_trades")))
