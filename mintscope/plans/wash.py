@@ -303,7 +303,9 @@ def wash_trades_incremental(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (flagged.repartition("platform", "day")
+        # Rebalance rather than repartition: adaptive execution splits a day
+        # holding a large share of the trades over several writers.
+        (flagged.hint("rebalance", "platform", "day")
          .write.mode("overwrite").partitionBy("platform", "day").parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

@@ -35,7 +35,7 @@ def merge_batch(batch: DataFrame, path: str) -> None:
         cond = reduce(lambda a, b: a & b,
                       [fresh[c].eqNullSafe(stored[c]) for c in TRADE_KEY + ["day"]])
         fresh = fresh.join(stored.select(*TRADE_KEY, "day"), cond, "left_anti")
-    (fresh.select(*INGEST_COLUMNS).repartition("day")
+    (fresh.select(*INGEST_COLUMNS).hint("rebalance", "day")
      .write.mode("append").partitionBy("day").parquet(path))
 
 
