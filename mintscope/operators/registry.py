@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mintscope.operators.changelog import latest_values
+
 # Registry contract names in the collection list, and the number each
 # registry gives its first project.
 FIRST_PROJECT_ID = {"Registry A": 3, "Registry B": 0}
@@ -71,9 +73,8 @@ def project_names(assigned: DataFrame, renames: DataFrame) -> DataFrame:
     originals = (assigned.join(renamed, ["platform", "project_id"], "left_anti")
                  .join(null_ids, "platform", "left_anti")
                  .select("platform", "project_id", F.col("name").alias("project_name")))
-    latest_blocks = (ok.groupBy("platform", "project_id").agg(F.max("block_number").alias("block_number"))
-                     .select("platform", "block_number").distinct())
-    latest = (ok.join(latest_blocks, ["platform", "block_number"], "left_semi")
+    latest = (latest_values(ok, ["platform", "project_id"], "block_number", "block",
+                            scope=["platform"], repeat=False)
               .select("platform", "project_id", F.col("text_arg").alias("project_name")))
     return originals.unionByName(latest).distinct()
 
@@ -82,9 +83,7 @@ def artists_latest_block(updates: DataFrame) -> DataFrame:
     """Artist rule of registry A: per project, every successful artist update
     in that project's latest successful update block."""
     ok = updates.where(F.col("success") & F.col("project_id").isNotNull())
-    latest = ok.groupBy("platform", "project_id").agg(F.max("block_number").alias("_latest"))
-    return (ok.join(latest, ["platform", "project_id"])
-            .where(F.col("block_number") == F.col("_latest"))
+    return (latest_values(ok, ["platform", "project_id"], "block_number", "ties")
             .select("platform", "project_id", F.col("text_arg").alias("artist_name")))
 
 
@@ -97,13 +96,10 @@ def artists_any_latest_block(updates: DataFrame) -> DataFrame:
     repeated that many times, which gives the same rows as matching on the
     block alone without pairing every update with every project.
     """
-    latest = updates.groupBy("platform", "project_id").agg(F.max("block_number").alias("block_number"))
-    per_block = latest.groupBy("platform", "block_number").agg(F.count(F.lit(1)).alias("_projects"))
     ok = updates.where(F.col("success"))
-    return (ok.join(per_block, ["platform", "block_number"])
-            .select("platform", "project_id", F.col("text_arg").alias("artist_name"),
-                    F.explode(F.sequence(F.lit(1), F.col("_projects").cast("int"))).alias("_copy"))
-            .drop("_copy"))
+    return (latest_values(ok, ["platform", "project_id"], "block_number", "block",
+                          scope=["platform"], maxima_from=updates)
+            .select("platform", "project_id", F.col("text_arg").alias("artist_name")))
 
 
 def catalog(names: DataFrame, artists: DataFrame) -> DataFrame:
@@ -114,10 +110,10 @@ def catalog(names: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def _latest_text(calls: DataFrame, alias: str) -> DataFrame:
-    ok = calls.where(F.col("success") & F.col("project_id").isNotNull())
-    last = (ok.groupBy("platform", "project_id")
-            .agg(F.max(F.struct("block_number", "tx_hash", "trace_address", "text_arg")).alias("_c")))
-    return last.select("platform", "project_id", F.col("_c.text_arg").alias(alias))
+    ok = (calls.where(F.col("success") & F.col("project_id").isNotNull())
+          .select("platform", "project_id", "block_number", "tx_hash", "trace_address", "text_arg"))
+    last = latest_values(ok, ["platform", "project_id"], ["block_number", "tx_hash", "trace_address"])
+    return last.select("platform", "project_id", F.col("text_arg").alias(alias))
 
 
 def strict_catalog(assigned: DataFrame, renames: DataFrame, artist_updates: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintscope.functions import day_of
+from mintscope.operators.changelog import latest_values
 from mintscope.operators.funding import exclude_listed, labelled
 from mintscope.operators.trades import BASELINE_PLATFORMS, pair_key, trades_of_standard
 
@@ -74,10 +75,9 @@ def low_volume_collections(venue_trades: DataFrame, baseline: DataFrame, max_usd
 def latest_royalties(updates: DataFrame) -> DataFrame:
     """Current fee of each collection: its update with the latest time, ties to
     the largest transaction hash, then the largest log index."""
-    last = (updates.groupBy("collection")
-            .agg(F.max(F.struct("block_time", "tx_hash", "log_index", "fee")).alias("_u")))
-    return last.select("collection", F.col("_u.fee").alias("fee"),
-                       F.col("_u.block_time").alias("block_time"))
+    log = updates.select("collection", "block_time", "tx_hash", "log_index", "fee")
+    return latest_values(log, ["collection"], ["block_time", "tx_hash", "log_index"]).select(
+        "collection", "fee", "block_time")
 
 
 def high_price_cutoffs(venue_trades: DataFrame, baseline: DataFrame, royalties: DataFrame,

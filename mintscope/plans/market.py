@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mintscope.functions import registry_project
 from mintscope.operators import market as mk
 from mintscope.operators import registry as reg
-from mintscope.operators.timeseries import calendar, running
+from mintscope.operators.timeseries import fill_calendar, running_metrics
 from mintscope.plans.registry import replayed_catalogs, strict_catalogs
 from mintscope.session import use_utc
 from mintscope.sources import Tables, publish_view
@@ -76,14 +76,14 @@ def market_daily_stats(spark: SparkSession, root: str, start=STATS_START,
     the first day with sales.
     """
     sales = market_trades(spark, root)
-    daily = mk.daily_volume(sales)
-    days = calendar(spark, start, end).join(daily, "day", "left")
+    days = fill_calendar(mk.daily_volume(sales), start, end)
+    days = running_metrics(days, totals={"cumulative_volume": "volume", "cumulative_trades": "trades"})
     return days.select(
         "day",
         F.coalesce(F.col("volume"), F.lit(0.0)).alias("volume"),
         F.coalesce(F.col("trades"), F.lit(0)).cast("bigint").alias("trades"),
-        running("volume").alias("cumulative_volume"),
-        running("trades").cast("bigint").alias("cumulative_trades"),
+        "cumulative_volume",
+        F.col("cumulative_trades").cast("bigint").alias("cumulative_trades"),
     ).orderBy(F.col("day").desc())
 
 
