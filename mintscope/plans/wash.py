@@ -64,7 +64,7 @@ def venue_wash_trades(t: Tables, venue: str, funders: DataFrame, as_of=DEFAULT_A
     is a small slice of the trade history, and the rules read it six times.
     """
     window = snapshot(trade_window(t, as_of, until).where(
-        F.col("platform").isin(venue, *rules.BASELINE_PLATFORMS)))
+        F.col("platform").isin(venue, *rules.BASELINE_PLATFORMS)), columnar=True)
     venue_trades = window.where(F.col("platform") == venue)
     base = rules.baseline_trades(window)
     mt = rules.repeat_token_sales(rules.erc721_trades(venue_trades, t.nft_collections))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mintscope.session import ensure_checkpoint_dir, table_path
+from mintscope.session import ensure_checkpoint_dir, storage_root, table_path
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -35,14 +37,25 @@ def publish(df: DataFrame, name: str, source: str | None = None,
     return spark.table(name)
 
 
-def snapshot(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and return the
+def snapshot(df: DataFrame, columnar: bool = False) -> DataFrame:
+    """Compute ``df`` once into the shared storage folder and return the
     stored copy.
 
     Used for intermediate results that several branches of a job read (the
     audit window, the registry call log, the router calls): the source
     tables are scanned once instead of once per branch, and a lost executor
     does not send the readers back to the source tables.
+
+    ``columnar`` stores a parquet copy, so each branch reads only the
+    columns it needs and pushes its filters into the scan; worth its file
+    overhead for large intermediates. Otherwise Spark's reliable checkpoint
+    (in the checkpoint folder) holds the rows, which is cheaper for small
+    logs read whole.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark: SparkSession = df.sparkSession
+    if not columnar:
+        ensure_checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    path = f"{storage_root(spark)}/mintscope/_snapshots/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
