@@ -300,15 +300,11 @@ def wash_trades_incremental(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     them. Returns this run's rows read back from the table."""
     flagged = both_venues(spark, root, as_of, materialize_funders=True)
     path = table_path(spark, "wash_trades", root)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # Rebalance rather than repartition: adaptive execution splits a day
-        # holding a large share of the trades over several writers.
-        (flagged.hint("rebalance", "platform", "day")
-         .write.mode("overwrite").partitionBy("platform", "day").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Rebalance rather than repartition: adaptive execution splits a day
+    # holding a large share of the trades over several writers.
+    (flagged.hint("rebalance", "platform", "day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("platform", "day").parquet(path))
     first_day = midnight_before(as_of, WINDOW_DAYS).date()
     table = spark.read.parquet(path)
     return (table.where(F.col("day") >= F.lit(first_day))

@@ -92,7 +92,7 @@ def conform(df: DataFrame, name: str) -> tuple[DataFrame, Column]:
     return df.select(*cols, F.coalesce(valid, F.lit(False)).alias("row_valid")), valid
 
 
-def load_table(spark: SparkSession, root: str, name: str, storage_source: str | None = None) -> DataFrame:
+def load_chain_table(spark: SparkSession, root: str, name: str, storage_source: str | None = None) -> DataFrame:
     """Validate one table, write it split by validity, publish its valid rows
     under ``name`` and return the written table (with ``row_valid``)."""
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -115,7 +115,7 @@ def load_chain_tables(spark: SparkSession, root: str, tables=tuple(SCHEMAS)) ->
     for name in tables:
         conform(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), name)
     for name in tables:
-        frames[name] = load_table(spark, root, name)
+        frames[name] = load_chain_table(spark, root, name)
     invalid = [w.where(~F.col("row_valid")).drop("row_valid")
                .select(F.lit(name).alias("table_name"),
                        F.to_json(F.struct(*[F.hex(c).alias(c) if isinstance(w.schema[c].dataType, T.BinaryType)

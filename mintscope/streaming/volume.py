@@ -25,13 +25,8 @@ def write_partials(batch: DataFrame, batch_id: int, path: str) -> None:
     partial = (batch.groupBy("platform", F.to_date("block_time").alias("day"))
                .agg(F.count(F.lit(1)).alias("trades"), F.sum("usd_amount").alias("usd_volume"))
                .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    spark = batch.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        partial.coalesce(1).write.mode("overwrite").partitionBy("batch_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (partial.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
 
 
 def platform_volume(spark: SparkSession, source: str, partials: str, checkpoint: str,

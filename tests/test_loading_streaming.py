@@ -51,7 +51,7 @@ def test_loader_fails_on_missing_column(spark, tmp_path):
     root = str(tmp_path / "bad")
     write_folder(spark, root, "erc20_tokens", spark.createDataFrame([(b"x" * 20,)], "contract_address binary"))
     with pytest.raises(loading.SchemaMismatch):
-        loading.load_table(spark, root, "erc20_tokens")
+        loading.load_chain_table(spark, root, "erc20_tokens")
 
 
 def test_loader_fails_on_unreadable_type(spark, tmp_path):
@@ -60,7 +60,7 @@ def test_loader_fails_on_unreadable_type(spark, tmp_path):
                                "contract_address binary, symbol string, decimals string")
     write_folder(spark, root, "erc20_tokens", df)
     with pytest.raises(loading.SchemaMismatch):
-        loading.load_table(spark, root, "erc20_tokens")
+        loading.load_chain_table(spark, root, "erc20_tokens")
 
 
 def test_ingest_merges_replays_and_resumes_without_duplicates(spark, tmp_path):
