@@ -48,23 +48,39 @@ def trade_window(t: Tables, as_of=DEFAULT_AS_OF, until=None, days: int = WINDOW_
     return tr.recent_trades(t.nft_trades, as_of, days, until=until, distinct=distinct)
 
 
-def compute_wallet_funders(t: Tables, as_of=DEFAULT_AS_OF, until=None) -> DataFrame:
+def audit_window(t: Tables, as_of=DEFAULT_AS_OF, until=None) -> DataFrame:
+    """The deduplicated window trades of the audited venues and the baseline
+    market, computed once and kept as a parquet snapshot.
+
+    The funder lookup and every rule of both venues read it: the window is a
+    slice of the trade history that the audit would otherwise scan and
+    deduplicate a dozen times.
+    """
+    platforms = (*tr.AUDITED_VENUES, *rules.BASELINE_PLATFORMS)
+    return snapshot(trade_window(t, as_of, until).where(F.col("platform").isin(*platforms)),
+                    columnar=True)
+
+
+def compute_wallet_funders(t: Tables, as_of=DEFAULT_AS_OF, until=None,
+                           window: DataFrame | None = None) -> DataFrame:
     """First funder of every wallet active on the audited venues in the window."""
-    wallets = tr.active_wallets(trade_window(t, as_of, until, distinct=False))
+    if window is None:
+        window = trade_window(t, as_of, until, distinct=False)
+    wallets = tr.active_wallets(window)
     found = funding.first_funders(t.chain_txs, t.address_labels, wallets)
     return found.select("wallet", "funder")
 
 
 def venue_wash_trades(t: Tables, venue: str, funders: DataFrame, as_of=DEFAULT_AS_OF,
-                      until=None, blocklist: dict | None = None) -> DataFrame:
+                      until=None, blocklist: dict | None = None,
+                      window: DataFrame | None = None) -> DataFrame:
     """Every window trade of ``venue`` with its USD value and rule flags.
 
-    The deduplicated window of the venue and the baseline market is
-    computed once and kept as a snapshot that every rule reads: the window
-    is a small slice of the trade history, and the rules read it six times.
+    ``window`` is the audit window (``audit_window``); it is computed here
+    when not given.
     """
-    window = snapshot(trade_window(t, as_of, until).where(
-        F.col("platform").isin(venue, *rules.BASELINE_PLATFORMS)), columnar=True)
+    if window is None:
+        window = audit_window(t, as_of, until)
     venue_trades = window.where(F.col("platform") == venue)
     base = rules.baseline_trades(window)
     mt = rules.repeat_token_sales(rules.erc721_trades(venue_trades, t.nft_collections))
@@ -82,10 +98,10 @@ def venue_wash_trades(t: Tables, venue: str, funders: DataFrame, as_of=DEFAULT_A
 
 
 def _shared_funders(spark: SparkSession, t: Tables, as_of, until=None,
-                    materialize: bool = False) -> DataFrame:
+                    materialize: bool = False, window: DataFrame | None = None) -> DataFrame:
     """Publishes the funder table under ``wallet_funders`` and reads it back by
     name, so both venues use one published copy."""
-    funders = compute_wallet_funders(t, as_of, until)
+    funders = compute_wallet_funders(t, as_of, until, window)
     if materialize:
         return publish(funders, "wallet_funders", t.root)
     return publish_view(funders, "wallet_funders")
@@ -216,8 +232,9 @@ def wash_trades(spark: SparkSession, root: str, venue: str, as_of=DEFAULT_AS_OF,
                 blocklist: dict | None = None, until=None, name: str | None = None) -> DataFrame:
     """The audit of one venue, published under ``name`` when given."""
     t = _tables(spark, root)
-    funders = _shared_funders(spark, t, as_of, until, materialize=True)
-    out = venue_wash_trades(t, venue, funders, as_of, until, blocklist)
+    window = audit_window(t, as_of, until)
+    funders = _shared_funders(spark, t, as_of, until, materialize=True, window=window)
+    out = venue_wash_trades(t, venue, funders, as_of, until, blocklist, window)
     return publish_view(out, name) if name else out
 
 
@@ -252,9 +269,10 @@ def both_venues(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                 materialize_funders: bool = True) -> DataFrame:
     """The audits of both venues, sharing one published funder table."""
     t = _tables(spark, root)
-    funders = _shared_funders(spark, t, as_of, materialize=materialize_funders)
-    return (venue_wash_trades(t, "lumen", funders, as_of)
-            .unionByName(venue_wash_trades(t, "quartz", funders, as_of)))
+    window = audit_window(t, as_of)
+    funders = _shared_funders(spark, t, as_of, materialize=materialize_funders, window=window)
+    return (venue_wash_trades(t, "lumen", funders, as_of, window=window)
+            .unionByName(venue_wash_trades(t, "quartz", funders, as_of, window=window)))
 
 
 def wash_rule_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
