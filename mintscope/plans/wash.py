@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintscope.functions import day_of
-from mintscope.functions.time import as_utc, midnight_before, ts_literal
+from mintscope.functions.time import as_utc, midnight_before
 from mintscope.operators import funding, trades as tr, wash as rules
 from mintscope.session import table_path, use_utc
 from mintscope.sources import Tables, publish, publish_view, snapshot

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from mintscope.plans import wash
 from mintscope.sources import loading
-from mintscope.sources.tables import SCHEMAS
 from mintscope.streaming.ingest import ingest_trades
 from mintscope.streaming.volume import platform_volume
 from tests.frames import addr, h, table, ts
