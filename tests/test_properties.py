@@ -28,6 +28,18 @@ def test_flagging_keeps_every_window_trade(spark, sf001):
     assert flagged.where(F.col("mt_filter").isNull() | F.col("hp_filter").isNull()).count() == 0
 
 
+def test_each_rule_flags_some_trades_and_clears_others(spark, sf001):
+    for job in (wash.wash_trades_lumen, wash.wash_trades_quartz):
+        flagged = job(spark, sf001)
+        total = flagged.count()
+        counts = flagged.agg(*[F.count(F.when(F.col(f"{r}_filter"), 1)).alias(r)
+                               for r in ("mt", "sb", "lv", "wf", "any")]).collect()[0]
+        for rule in ("mt", "sb", "lv", "wf", "any"):
+            assert 0 < counts[rule] < total, (job.__name__, rule)
+    hp = wash.wash_trades_lumen(spark, sf001).where("hp_filter").count()
+    assert hp > 0
+
+
 def test_buy_volume_equals_sell_volume(spark, sf001):
     totals = market.trader_totals(spark, sf001).agg(F.sum("buy_volume").alias("b"),
                                                     F.sum("sell_volume").alias("s"),
