@@ -311,6 +311,18 @@ def collection_wash_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
                     "usd_volume", "flagged_usd"))
 
 
+def wash_daily_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per venue and day of the window: trades, flagged trades, and their USD
+    volume (0 when none is known): the audit as a time series."""
+    flagged = both_venues(spark, root, as_of)
+    usd = F.coalesce(F.col("usd_amount"), F.lit(0.0))
+    return (flagged.groupBy("platform", "day")
+            .agg(F.count(F.lit(1)).alias("trades"),
+                 F.count(F.when(F.col("any_filter"), 1)).alias("flagged"),
+                 F.sum(usd).alias("usd_volume"),
+                 F.sum(F.when(F.col("any_filter"), usd).otherwise(0.0)).alias("flagged_usd")))
+
+
 def wash_trades_incremental(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily re-run of both venue audits into one table partitioned by platform
     and day. Only the partitions this run computes are replaced, so re-running
