@@ -39,13 +39,41 @@ def first_funders(transactions: DataFrame, labels: DataFrame, wallets: DataFrame
     recipient that receives a large share of all transactions does not land
     whole in one task.
     """
-    txs = (transactions.where(F.col("recipient").isNotNull())
-           .select("recipient", "sender", "block_time", "hash"))
+    txs = transactions
     if wallets is not None:
         txs = txs.join(wallets.select(F.col("wallet").alias("recipient")), "recipient", "left_semi")
+    return funding_state(txs, labels, excluded_kinds).select("wallet", "funder", "funded_at")
+
+
+def funding_state(transactions: DataFrame, labels: DataFrame,
+                  excluded_kinds=NOT_FUNDERS) -> DataFrame:
+    """First inbound transaction per recipient, kept with its hash so that
+    later batches can be merged exactly: (wallet, funded_at, funding_tx,
+    funder)."""
+    txs = (transactions.where(F.col("recipient").isNotNull())
+           .select("recipient", "sender", "block_time", "hash"))
     txs = exclude_listed(txs, "sender", labelled(labels, excluded_kinds))
     first = (txs.groupBy("recipient")
              .agg(F.min(F.struct("block_time", "hash", "sender")).alias("_first")))
     return first.select(F.col("recipient").alias("wallet"),
-                        F.col("_first.sender").alias("funder"),
-                        F.col("_first.block_time").alias("funded_at"))
+                        F.col("_first.block_time").alias("funded_at"),
+                        F.col("_first.hash").alias("funding_tx"),
+                        F.col("_first.sender").alias("funder"))
+
+
+def merge_funding_state(state: DataFrame, new_transactions: DataFrame, labels: DataFrame,
+                        excluded_kinds=NOT_FUNDERS) -> DataFrame:
+    """Fold a batch of new transactions into a funding state.
+
+    A wallet's first funder only changes when an earlier inbound
+    transaction appears, so a daily job can keep the state table and read
+    one day of transactions instead of all history. The result equals
+    ``funding_state`` over all transactions, provided the excluded address
+    lists have not changed since the state was built.
+    """
+    fresh = funding_state(new_transactions, labels, excluded_kinds)
+    both = state.select("wallet", "funded_at", "funding_tx", "funder").unionByName(fresh)
+    best = both.groupBy("wallet").agg(
+        F.min(F.struct("funded_at", "funding_tx", "funder")).alias("_b"))
+    return best.select("wallet", F.col("_b.funded_at").alias("funded_at"),
+                       F.col("_b.funding_tx").alias("funding_tx"), F.col("_b.funder").alias("funder"))

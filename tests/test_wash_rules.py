@@ -178,3 +178,17 @@ def test_wash_audit_keeps_every_trade_and_lists_rules_in_order(spark):
     assert tags[h(1)] == (["mt", "sb"], True)
     assert tags[h(9)] == ([], False)
     assert all(r.mn_filter is False and r.hp_filter is False for r in out)
+
+
+def test_funding_state_merges_batches_exactly(spark, sf001):
+    from mintscope.sources import Tables
+    t = Tables(spark, sf001)
+    cutoff = F.lit("2021-06-01 00:00:00+00:00").cast("timestamp")
+    early = t.chain_txs.where(F.col("block_time") < cutoff)
+    late = t.chain_txs.where(F.col("block_time") >= cutoff)
+    merged = funding.merge_funding_state(funding.funding_state(early, t.address_labels), late,
+                                         t.address_labels)
+    full = funding.first_funders(t.chain_txs, t.address_labels)
+    got = {(r.wallet, r.funder, r.funded_at) for r in merged.collect()}
+    want = {(r.wallet, r.funder, r.funded_at) for r in full.collect()}
+    assert got == want and len(got) > 0
