@@ -28,7 +28,7 @@ def scale_amounts(payments: DataFrame, tokens: DataFrame,
     the address as ``\\x`` hex text when the currency is not listed)."""
     meta = tokens.select(F.col("contract_address").alias("_cur"), F.col("symbol").alias("_symbol"),
                          F.col("decimals").alias("_decimals"), F.lit(True).alias("_listed"))
-    j = payments.join(F.broadcast(meta), F.col("currency") == F.col("_cur"), "left")
+    j = payments.join(meta, F.col("currency") == F.col("_cur"), "left")
     decimals = F.coalesce(F.col("_decimals"), F.lit(default_decimals))
     text = F.when(F.col("_listed"), F.col("_symbol")).otherwise(bytes_text(F.col("currency")))
     return (j.withColumn("price", scaled_amount(F.col("cost"), decimals))
@@ -39,7 +39,7 @@ def scale_amounts(payments: DataFrame, tokens: DataFrame,
 def tag_platform(trades: DataFrame, registries: DataFrame, column: str = "token_address") -> DataFrame:
     """Adds ``platform``: the registry whose contract minted the token, else ''."""
     reg = registries.select(F.col("contract_address").alias("_reg"), F.col("platform").alias("_platform"))
-    return (trades.join(F.broadcast(reg), F.col(column) == F.col("_reg"), "left")
+    return (trades.join(reg, F.col(column) == F.col("_reg"), "left")
             .withColumn("platform", F.coalesce(F.col("_platform"), F.lit("")))
             .drop("_reg", "_platform"))
 
@@ -76,7 +76,7 @@ def attach_projects(trades: DataFrame, catalogs: DataFrame, collections: DataFra
                           F.col("project_name").alias("_cname"), F.col("artist_name").alias("_cartist"))
     names = collections.select(F.col("contract_address").alias("_coll"), F.col("name").alias("_collname"))
     j = (trades.join(cat, (F.col("platform") == F.col("_cp")) & (F.col("project_id") == F.col("_cid")), "left")
-         .join(F.broadcast(names), F.col("nft_contract_address") == F.col("_coll"), "left"))
+         .join(names, F.col("nft_contract_address") == F.col("_coll"), "left"))
     return (j.withColumn("project_name", F.coalesce(F.col("_cname"), F.col("_collname")))
             .withColumn("artist_name", F.coalesce(F.col("_cartist"), F.lit("")))
             .drop("_cp", "_cid", "_cname", "_cartist", "_coll", "_collname"))

@@ -30,10 +30,9 @@ def registry_contracts(collections: DataFrame, names=tuple(FIRST_PROJECT_ID)) ->
 
 
 def registry_calls(decoded_calls: DataFrame, registries: DataFrame, method: str) -> DataFrame:
-    """Calls of ``method`` on registry contracts, tagged with their platform.
-    The registry list comes from the fixed-size collection metadata."""
+    """Calls of ``method`` on registry contracts, tagged with their platform."""
     return (decoded_calls.where(F.col("method") == method)
-            .join(F.broadcast(registries), "contract_address"))
+            .join(registries, "contract_address"))
 
 
 def _first_id(first_ids: dict[str, int]) -> Column:

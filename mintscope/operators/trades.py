@@ -42,7 +42,7 @@ def trades_of_standard(trades: DataFrame, collections: DataFrame,
     """
     keys = (collections.where(F.col("erc_standard") == standard)
             .select(F.col("contract_address").alias("nft_contract_address")))
-    return trades.join(F.broadcast(keys), "nft_contract_address", "left_semi")
+    return trades.join(keys, "nft_contract_address", "left_semi")
 
 
 def with_currency(trades: DataFrame, tokens: DataFrame, raw: str = "original_amount",
@@ -50,12 +50,13 @@ def with_currency(trades: DataFrame, tokens: DataFrame, raw: str = "original_amo
     """Adds ``amount`` (raw units scaled by the token's decimals) and
     ``currency`` (its symbol); both NULL when the token is not listed.
 
-    The token list is metadata of fixed size, so it is broadcast.
+    The token list is small metadata; the planner broadcasts it when its
+    file statistics say so and falls back to a shuffle join otherwise.
     """
     meta = tokens.select(F.col("contract_address").alias("_cur"),
                          F.col("symbol").alias("_symbol"),
                          F.col("decimals").alias("_decimals"))
-    joined = trades.join(F.broadcast(meta), F.col(currency) == F.col("_cur"), "left")
+    joined = trades.join(meta, F.col(currency) == F.col("_cur"), "left")
     return (joined
             .withColumn("amount", scaled_amount(F.col(raw), F.col("_decimals")))
             .withColumn("currency", F.col("_symbol"))

@@ -29,7 +29,7 @@ def registry_logs(t: Tables) -> dict[str, DataFrame]:
     calls = t.decoded_calls.where(F.col("method").isin(*methods)).select(
         "contract_address", "method", "block_number", "trace_address", "tx_hash", "success",
         "project_id", "text_arg")
-    log = snapshot(calls.join(F.broadcast(regs), "contract_address"))
+    log = snapshot(calls.join(regs, "contract_address"))
     return {
         "adds": log.where(F.col("method") == reg.ADD_PROJECT),
         "renames": log.where(F.col("method") == reg.RENAME_PROJECT),

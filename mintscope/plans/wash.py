@@ -306,7 +306,7 @@ def collection_wash_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
                 F.sum(usd).alias("usd_volume"),
                 F.sum(F.when(F.col("any_filter"), usd).otherwise(0.0)).alias("flagged_usd")))
     names = t.nft_collections.select(F.col("contract_address").alias("nft_contract_address"), "name")
-    return (agg.join(F.broadcast(names), "nft_contract_address", "left")
+    return (agg.join(names, "nft_contract_address", "left")
             .select("platform", "nft_contract_address", "name", "trades", "flagged",
                     "usd_volume", "flagged_usd"))
 
