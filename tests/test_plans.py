@@ -46,3 +46,30 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     text = plan_text(wash.active_wallets(spark, sf0001))
     schema_lines = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schema_lines and all("original_amount" not in line for line in schema_lines)
+
+
+@pytest.mark.parametrize("name", ["trader_totals", "first_funders", "wallet_funders",
+                                  "repeat_token_sales", "repeat_pair_sales", "latest_royalties"])
+def test_hot_key_aggregations_combine_map_side(spark, sf0001, name):
+    text = plan_text(JOBS[name](spark, sf0001))
+    assert "partial_" in text, f"{name} has no map-side partial aggregation"
+
+
+@pytest.mark.parametrize("name", ["first_funders", "wallet_funders", "repeat_token_sales",
+                                  "repeat_pair_sales", "latest_royalties"])
+def test_no_window_over_a_hot_key(spark, sf0001, name):
+    # Trader totals read the marketplace table, whose registry numbering is a
+    # window per registry; these jobs have no window at all.
+    assert "Window" not in plan_text(JOBS[name](spark, sf0001))
+
+
+def test_a_hot_wallet_is_counted_exactly(spark):
+    from mintscope.operators import market as mk
+    hot, others = b"\x01" * 20, [bytes([2 + i]) * 20 for i in range(20)]
+    # Made-up sales: the hot wallet buys a third of them.
+    rows = [(hot, others[i % 20], 1.0) for i in range(300)]
+    rows += [(others[i % 20], others[(i + 1) % 20], 2.0) for i in range(600)]
+    df = spark.createDataFrame(rows, "buyer binary, seller binary, price double").repartition(7)
+    out = {r.wallet: r for r in mk.trader_totals(df).collect()}
+    assert out[hot].buy_volume == 300.0 and out[hot].trades == 300
+    assert sum(r.buy_volume for r in out.values()) == sum(r.sell_volume for r in out.values()) == 1500.0
