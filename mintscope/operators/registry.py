@@ -2,7 +2,7 @@
 
 A registry contract numbers projects in the order they were added; renames
 and artist changes arrive as later calls. The catalog jobs replay that log
-the way the original reports do (stale names can survive, and one registry
+call by call (stale names can survive, and one registry
 has its own artist rule), and ``strict_catalog`` gives each project exactly
 its own latest values.
 """
@@ -59,7 +59,7 @@ def assign_project_ids(adds: DataFrame, first_ids: dict[str, int] = FIRST_PROJEC
 
 
 def project_names(assigned: DataFrame, renames: DataFrame) -> DataFrame:
-    """Project names as the original reports derive them.
+    """Project names derived by replaying the rename log.
 
     Original names of projects never successfully renamed (one NULL project
     id among the renames removes them all, as ``NOT IN`` does), plus every

@@ -38,7 +38,7 @@ def registry_logs(t: Tables) -> dict[str, DataFrame]:
 
 
 def replayed_catalogs(t: Tables) -> DataFrame:
-    """Catalog rows of every registry as the original reports build them:
+    """Catalog rows of every registry, replaying the call log:
     (platform, project_id, project_name, artist_name)."""
     logs = registry_logs(t)
     names = reg.project_names(reg.assign_project_ids(logs["adds"]), logs["renames"])

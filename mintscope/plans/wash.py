@@ -6,7 +6,7 @@ jobs below expose each step on its own as well, so that a rule can be
 inspected or tuned without running the whole audit.
 
 All windows start at midnight UTC ``WINDOW_DAYS`` days before ``as_of`` and,
-as in the audit this reproduces, have no upper bound (``wash_trades_replay``
+by default have no upper bound (``wash_trades_replay``
 closes them for a past date).
 """
 
