@@ -26,17 +26,29 @@ INGEST_COLUMNS = ["day"] + TRADE_KEY + ["ingested_at"]
 
 
 def merge_batch(batch: DataFrame, path: str) -> None:
-    """Append the batch's new distinct rows to the table at ``path``."""
+    """Append the batch's new distinct rows to the table at ``path``.
+
+    Only the partitions of the days the batch touches are read back: the
+    batch's distinct days (a short list, bounded by the time the batch
+    spans) become a partition filter on the stored table. The batch is
+    persisted while it is used twice.
+    """
     spark = batch.sparkSession
     fresh = (batch.groupBy(*TRADE_KEY).agg(F.min("ingested_at").alias("ingested_at"))
-             .withColumn("day", F.to_date("block_time")))
-    stored = read_if_exists(spark, path)
-    if stored is not None:
-        cond = reduce(lambda a, b: a & b,
-                      [fresh[c].eqNullSafe(stored[c]) for c in TRADE_KEY + ["day"]])
-        fresh = fresh.join(stored.select(*TRADE_KEY, "day"), cond, "left_anti")
-    (fresh.select(*INGEST_COLUMNS).hint("rebalance", "day")
-     .write.mode("append").partitionBy("day").parquet(path))
+             .withColumn("day", F.to_date("block_time"))).persist()
+    try:
+        new = fresh
+        stored = read_if_exists(spark, path)
+        if stored is not None:
+            days = [r.day for r in fresh.select("day").distinct().collect()]
+            touched = stored.where(F.col("day").isin(*days))
+            cond = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(touched[c]) for c in TRADE_KEY],
+                          fresh["day"] == touched["day"])
+            new = fresh.join(touched.select(*TRADE_KEY, "day"), cond, "left_anti")
+        (new.select(*INGEST_COLUMNS).hint("rebalance", "day")
+         .write.mode("append").partitionBy("day").parquet(path))
+    finally:
+        fresh.unpersist()
 
 
 def ingest_trades(spark: SparkSession, source: str, table: str, checkpoint: str,
