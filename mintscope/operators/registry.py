@@ -9,10 +9,11 @@ its own latest values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintscope.operators.changelog import latest_values
+from mintscope.operators.ordering import number_rows
 
 # Registry contract names in the collection list, and the number each
 # registry gives its first project.
@@ -47,15 +48,16 @@ def assign_project_ids(adds: DataFrame, first_ids: dict[str, int] = FIRST_PROJEC
     """Numbers each registry's successful project creations in call order:
     block, then trace path element by element (a prefix first), then hash.
 
-    The window runs per registry; a registry's creation log is one row per
-    project ever added, which stays small next to any trade table.
+    Numbering is distributed (``number_rows``): a registry's calls are spread
+    over sorted slices instead of being gathered in one task.
     """
-    w = Window.partitionBy("platform").orderBy("block_number", "trace_address", "tx_hash")
-    ok = adds.where(F.col("success"))
-    return ok.select(
+    ok = adds.where(F.col("success")).select(
+        "platform", "block_number", "trace_address", "tx_hash", F.col("text_arg").alias("name"))
+    numbered = number_rows(ok, ["platform"], ["block_number", "trace_address", "tx_hash"], "_n")
+    return numbered.select(
         "platform",
-        (F.row_number().over(w) + _first_id(first_ids) - 1).cast("bigint").alias("project_id"),
-        "block_number", "tx_hash", F.col("text_arg").alias("name"))
+        (F.col("_n") + _first_id(first_ids) - 1).cast("bigint").alias("project_id"),
+        "block_number", "tx_hash", "name")
 
 
 def project_names(assigned: DataFrame, renames: DataFrame) -> DataFrame:
