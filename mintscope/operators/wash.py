@@ -145,24 +145,27 @@ def flag_trades(priced: DataFrame, mt: DataFrame, sb: DataFrame, lv: DataFrame,
     ``mn_filter`` column from ``blocklist_hits``.
     """
     a, b = pair_key(F.col("buyer"), F.col("seller"))
-    t = priced.withColumn("_pa", a).withColumn("_pb", b)
-    t = t.join(mt.select("day", "nft_contract_address", "nft_token_id", F.lit(True).alias("mt_filter")),
+    t = priced.select("*", a.alias("_pa"), b.alias("_pb"))
+    t = t.join(mt.select("day", "nft_contract_address", "nft_token_id", F.lit(True).alias("_mt")),
                ["day", "nft_contract_address", "nft_token_id"], "left")
     t = t.join(sb.select("day", F.col("wallet_a").alias("_pa"), F.col("wallet_b").alias("_pb"),
-                         F.lit(True).alias("sb_filter")), ["day", "_pa", "_pb"], "left")
-    t = t.join(lv.select("nft_contract_address", F.lit(True).alias("lv_filter")),
+                         F.lit(True).alias("_sb")), ["day", "_pa", "_pb"], "left")
+    t = t.join(lv.select("nft_contract_address", F.lit(True).alias("_lv")),
                "nft_contract_address", "left")
     t = t.join(hp.select("nft_contract_address", "cutoff_usd"), "nft_contract_address", "left")
-    t = t.withColumn("hp_filter", F.col("usd_amount") > F.col("cutoff_usd"))
-    t = t.join(wf.select("buyer", "seller", F.lit(True).alias("wf_filter")), ["buyer", "seller"], "left")
-    if not with_blocklist:
-        t = t.withColumn("mn_filter", F.lit(False))
-    flags = [f"{r}_filter" for r in RULES]
-    for f in flags:
-        t = t.withColumn(f, F.coalesce(F.col(f), F.lit(False)))
-    tags = F.array_compact(F.array(*[F.when(F.col(f"{r}_filter"), F.lit(r)) for r in RULES]))
-    t = t.withColumn("wash_filters", tags)
-    return t.withColumn("any_filter", F.size("wash_filters") > 0).drop("_pa", "_pb", "cutoff_usd")
+    t = t.join(wf.select("buyer", "seller", F.lit(True).alias("_wf")), ["buyer", "seller"], "left")
+    hits = {
+        "mt": F.col("_mt"), "sb": F.col("_sb"), "lv": F.col("_lv"),
+        "hp": F.col("usd_amount") > F.col("cutoff_usd"), "wf": F.col("_wf"),
+        "mn": F.col("mn_filter") if with_blocklist else F.lit(False),
+    }
+    flags = {r: F.coalesce(hits[r], F.lit(False)) for r in RULES}
+    tags = F.array_compact(F.array(*[F.when(flags[r], F.lit(r)) for r in RULES]))
+    kept = [c for c in priced.columns if c != "mn_filter"]
+    # One projection for all flags: each withColumn would analyse the whole
+    # plan again.
+    return t.select(*kept, *[flags[r].alias(f"{r}_filter") for r in RULES],
+                    tags.alias("wash_filters"), (F.size(tags) > 0).alias("any_filter"))
 
 
 WASH_COLUMNS = [
