@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintscope.operators.joins import keep_matching
+
 # Address label kinds whose senders are not counted as funders: trading
 # aggregators and centralised exchanges pay out to anyone.
 NOT_FUNDERS = ("aggregator", "exchange")
@@ -31,8 +33,9 @@ def first_funders(transactions: DataFrame, labels: DataFrame, wallets: DataFrame
 
     Senders labelled with ``excluded_kinds`` are removed before ranking.
     Failed, zero-value and self-sent transactions count. Ties on time go to
-    the smallest hash. With ``wallets`` only those recipients are looked up,
-    and the semi join runs before the aggregation.
+    the smallest hash. With ``wallets`` only those recipients are looked up:
+    the transactions are cut to them (``keep_matching``) before the
+    aggregation.
 
     The earliest row is found with a ``min`` over a (time, hash, sender)
     struct rather than a window: the aggregate combines map-side, so a
@@ -41,7 +44,7 @@ def first_funders(transactions: DataFrame, labels: DataFrame, wallets: DataFrame
     """
     txs = transactions
     if wallets is not None:
-        txs = txs.join(wallets.select(F.col("wallet").alias("recipient")), "recipient", "left_semi")
+        txs = keep_matching(txs, "recipient", wallets, "wallet")
     return funding_state(txs, labels, excluded_kinds).select("wallet", "funder", "funded_at")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintscope.functions import bytes_text, registry_edition, registry_project, scaled_amount, short_address
+from mintscope.operators.joins import keep_matching
 
 # Decimals assumed for a payment currency missing from the token list.
 DEFAULT_DECIMALS = 18
@@ -56,11 +57,13 @@ def classify_sales(trades: DataFrame, transactions: DataFrame) -> DataFrame:
     """Adds ``sale_type``: 'Listing' when the buyer sent the transaction, else
     'Bid' when the seller did, else '' (also when the transaction is missing).
 
-    Only (hash, sender) of the transactions is read, and the join on the
-    unique hash lets the runtime filter prune the transaction scan to the
-    sales' hashes.
+    Only (hash, sender) of the transactions is read, and the transactions
+    are first cut to the sales' hashes (``keep_matching``), so a chain-wide
+    transaction table is not shuffled to find a few senders.
     """
-    senders = transactions.select(F.col("hash").alias("_hash"), F.col("sender").alias("_sender"))
+    senders = keep_matching(
+        transactions.select(F.col("hash").alias("_hash"), F.col("sender").alias("_sender")),
+        "_hash", trades, "tx_hash")
     j = trades.join(senders, F.col("tx_hash") == F.col("_hash"), "left")
     kind = (F.when(F.col("_sender") == F.col("buyer"), F.lit("Listing"))
             .when(F.col("_sender") == F.col("seller"), F.lit("Bid"))

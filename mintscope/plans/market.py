@@ -40,13 +40,15 @@ def enrich_sales(t: Tables, catalogs: DataFrame) -> DataFrame:
     """Payments with token, price, currency, platform, project and sale type."""
     regs = reg.registry_contracts(t.nft_collections)
     sales = mk.assemble_trades(t.market_payments, t.market_tokens)
+    # Sale types first: the transaction lookup then probes only the paired
+    # payments for their hashes, not the catalogs joined below.
+    sales = mk.classify_sales(sales, t.chain_txs)
     sales = mk.scale_amounts(sales, t.erc20_tokens)
     sales = mk.tag_platform(sales, regs)
     sales = mk.split_token_ids(sales)
     sales = sales.withColumnRenamed("token_address", "nft_contract_address") \
                  .withColumnRenamed("token_id", "nft_token_id")
     sales = mk.attach_projects(sales, catalogs, t.nft_collections)
-    sales = mk.classify_sales(sales, t.chain_txs)
     edition_text = F.when(F.col("platform") != "", F.col("edition").cast("string"))
     return (sales.withColumn("currency", F.col("currency_text"))
             .withColumn("token_id", F.coalesce(edition_text, F.col("nft_token_id"))))
