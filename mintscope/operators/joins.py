@@ -10,20 +10,35 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 500_000
 
 
-def keep_matching(df: DataFrame, column: str, keys: DataFrame, key: str,
+def key_set(keys: DataFrame, key: str, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The distinct non-NULL values of ``keys[key]`` as column ``_key``, marked
+    for broadcast when bounded probes show at most ``max_broadcast_keys``.
+
+    The raw rows are counted first (``limit(max_broadcast_keys + 1).count()``,
+    one stage that stops early and bounds the distinct count from above);
+    only when those are too many are the distinct keys counted. The probes
+    evaluate ``keys``, which should be cheap to compute or a snapshot.
+    """
+    present = keys.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
+    distinct = present.distinct()
+    limit = max_broadcast_keys + 1
+    if (present.limit(limit).count() <= max_broadcast_keys
+            or distinct.limit(limit).count() <= max_broadcast_keys):
+        return F.broadcast(distinct)
+    return distinct
+
+
+def keep_matching(df: DataFrame, column: str, keys: DataFrame, key: str | None = None,
                   max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Rows of ``df`` whose ``column`` is among the non-NULL values of
     ``keys[key]`` (a semi join: rows are never repeated).
 
     Jobs look up a few sales, wallets or swap transactions in tables that
-    hold the whole chain. The distinct keys are counted with a bounded probe
-    (``limit(max_broadcast_keys + 1).count()``); up to that many they are
-    broadcast, so ``df`` is filtered where it is read and never shuffled.
-    Beyond it both sides are shuffled on the key. The probe evaluates
-    ``keys``, which should be cheap to compute or a snapshot.
+    hold the whole chain. When the key set is small enough (``key_set``) it
+    is broadcast, so ``df`` is filtered where it is read and never shuffled;
+    beyond that both sides are shuffled on the key. With ``key`` None,
+    ``keys`` is a ready ``key_set``, so that several lookups share one
+    probe.
     """
-    distinct = (keys.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
-                .distinct())
-    if distinct.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
-        distinct = F.broadcast(distinct)
-    return df.join(distinct, F.col(column) == F.col("_key"), "left_semi")
+    ks = keys if key is None else key_set(keys, key, max_broadcast_keys)
+    return df.join(ks, F.col(column) == F.col("_key"), "left_semi")

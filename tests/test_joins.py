@@ -41,6 +41,14 @@ def test_small_key_set_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
+def test_repeated_keys_count_once_toward_the_broadcast_limit(spark):
+    keys = spark.createDataFrame([(b"\x01",)] * 50 + [(b"\x05",)] * 50, "key binary")
+    plan = keep_matching(_big(spark), "k", keys, "key", max_broadcast_keys=2)
+    assert "BroadcastHashJoin" in plan._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.v for r in plan.collect()) == sorted(r.v for r in _big(spark).collect()
+                                                         if r.k in (b"\x01", b"\x05"))
+
+
 def test_empty_key_set_keeps_nothing(spark):
     keys = _keys(spark).where(F.lit(False))
     assert keep_matching(_big(spark), "k", keys, "key").count() == 0
