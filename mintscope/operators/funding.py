@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintscope.operators.joins import keep_matching
+from mintscope.operators.joins import MAX_BROADCAST_KEYS, keep_matching, probe_keys
 
 # Address label kinds whose senders are not counted as funders: trading
 # aggregators and centralised exchanges pay out to anyone.
@@ -28,24 +28,33 @@ def exclude_listed(df: DataFrame, column: str, listed: DataFrame) -> DataFrame:
 
 
 def first_funders(transactions: DataFrame, labels: DataFrame, wallets: DataFrame | None = None,
-                  excluded_kinds=NOT_FUNDERS) -> DataFrame:
+                  excluded_kinds=NOT_FUNDERS,
+                  max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Sender of each wallet's earliest inbound transaction over all history.
 
     Senders labelled with ``excluded_kinds`` are removed before ranking.
     Failed, zero-value and self-sent transactions count. Ties on time go to
-    the smallest hash. With ``wallets`` only those recipients are looked up:
-    the transactions are cut to them (``keep_matching``) before the
-    aggregation.
+    the smallest hash. With ``wallets`` only those recipients are looked up.
 
     The earliest row is found with a ``min`` over a (time, hash, sender)
     struct rather than a window: the aggregate combines map-side, so a
     recipient that receives a large share of all transactions does not land
-    whole in one task.
+    whole in one task. For the same reason the wallet filter comes first only
+    when the wallets fit a broadcast (the transactions are then filtered as
+    they are read); a larger wallet set is applied after the aggregation, to
+    one row per recipient, since a shuffled filter would partition the
+    transactions by recipient before they could be combined.
     """
-    txs = transactions
-    if wallets is not None:
-        txs = keep_matching(txs, "recipient", wallets, "wallet")
-    return funding_state(txs, labels, excluded_kinds).select("wallet", "funder", "funded_at")
+    if wallets is None:
+        return funding_state(transactions, labels, excluded_kinds).select(
+            "wallet", "funder", "funded_at")
+    keys, fits = probe_keys(wallets, "wallet", max_broadcast_keys)
+    if fits:
+        txs = keep_matching(transactions, "recipient", F.broadcast(keys))
+        state = funding_state(txs, labels, excluded_kinds)
+    else:
+        state = keep_matching(funding_state(transactions, labels, excluded_kinds), "wallet", keys)
+    return state.select("wallet", "funder", "funded_at")
 
 
 def funding_state(transactions: DataFrame, labels: DataFrame,

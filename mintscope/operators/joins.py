@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 500_000
 
 
-def key_set(keys: DataFrame, key: str, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """The distinct non-NULL values of ``keys[key]`` as column ``_key``, marked
-    for broadcast when bounded probes show at most ``max_broadcast_keys``.
+def probe_keys(keys: DataFrame, key: str,
+               max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> tuple[DataFrame, bool]:
+    """The distinct non-NULL values of ``keys[key]`` as column ``_key``, and
+    whether bounded probes show at most ``max_broadcast_keys`` of them.
 
     The raw rows are counted first (``limit(max_broadcast_keys + 1).count()``,
     one stage that stops early and bounds the distinct count from above);
@@ -22,10 +23,15 @@ def key_set(keys: DataFrame, key: str, max_broadcast_keys: int = MAX_BROADCAST_K
     present = keys.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
     distinct = present.distinct()
     limit = max_broadcast_keys + 1
-    if (present.limit(limit).count() <= max_broadcast_keys
-            or distinct.limit(limit).count() <= max_broadcast_keys):
-        return F.broadcast(distinct)
-    return distinct
+    fits = (present.limit(limit).count() <= max_broadcast_keys
+            or distinct.limit(limit).count() <= max_broadcast_keys)
+    return distinct, fits
+
+
+def key_set(keys: DataFrame, key: str, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The distinct keys of ``probe_keys``, marked for broadcast when they fit."""
+    distinct, fits = probe_keys(keys, key, max_broadcast_keys)
+    return F.broadcast(distinct) if fits else distinct
 
 
 def keep_matching(df: DataFrame, column: str, keys: DataFrame, key: str | None = None,

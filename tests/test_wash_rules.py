@@ -192,3 +192,29 @@ def test_funding_state_merges_batches_exactly(spark, sf001):
     got = {(r.wallet, r.funder, r.funded_at) for r in merged.collect()}
     want = {(r.wallet, r.funder, r.funded_at) for r in full.collect()}
     assert got == want and len(got) > 0
+
+
+def test_first_funders_of_chosen_wallets_agree_broadcast_or_not(spark, sf001):
+    from mintscope.sources import Tables
+    t = Tables(spark, sf001)
+    wallets = (t.chain_txs.select(F.col("recipient").alias("wallet"))
+               .where(F.col("wallet").isNotNull()).distinct().limit(50)
+               .unionByName(spark.createDataFrame([(A,), (None,)], "wallet binary")))
+    # A hot recipient: A receives a third of the rows, the earliest from a
+    # labelled exchange, which must be skipped.
+    cex = addr(0x100)
+    extra = [{"hash": h(10_000 + i), "block_time": ts("2020-01-01T00:00:00"),
+              "sender": cex if i == 0 else addr(0x500 + i % 7), "recipient": A}
+             for i in range(200)]
+    extra[1]["block_time"] = ts("2019-12-31T00:00:00")
+    txs = t.chain_txs.unionByName(table(spark, "chain_txs", extra))
+    labels = t.address_labels.unionByName(
+        table(spark, "address_labels", [{"address": cex, "kind": "exchange", "label": "cex"}]))
+    small = funding.first_funders(txs, labels, wallets)
+    large = funding.first_funders(txs, labels, wallets, max_broadcast_keys=0)
+    rows = {(r.wallet, r.funder, r.funded_at) for r in small.collect()}
+    assert rows == {(r.wallet, r.funder, r.funded_at) for r in large.collect()}
+    chosen = {r.wallet for r in wallets.collect() if r.wallet is not None}
+    everyone = funding.first_funders(txs, labels)
+    assert rows == {(r.wallet, r.funder, r.funded_at) for r in everyone.collect() if r.wallet in chosen}
+    assert (A, extra[1]["sender"]) in {(w, f) for w, f, _ in rows}
