@@ -25,10 +25,16 @@ def publish(df: DataFrame, name: str, source: str | None = None,
     instead of recomputing the plan, and a lost executor does not send them
     back to the source tables. ``source`` scopes the location so that results
     of different inputs never overwrite one another.
+
+    Each publish writes a new version folder under the table's location and
+    points ``name`` at it. Replacing a table in place would delete files that
+    a DataFrame built on the earlier version still lists, and two runs
+    publishing at once would write into each other; with versions, both keep
+    reading a complete copy. Earlier versions are left in place.
     """
     spark: SparkSession = df.sparkSession
-    path = table_path(spark, name, source or "default")
-    writer = df.write.mode("overwrite")
+    path = f"{table_path(spark, name, source or 'default')}/{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
