@@ -59,7 +59,8 @@ def test_hot_key_aggregations_combine_map_side(spark, sf0001, name):
                                   "repeat_pair_sales", "latest_royalties"])
 def test_no_window_over_a_hot_key(spark, sf0001, name):
     # Trader totals read the marketplace table, whose registry numbering is a
-    # window per registry; these jobs have no window at all.
+    # window per registry when the creation log is small; these jobs have no
+    # window at all.
     assert "Window" not in plan_text(JOBS[name](spark, sf0001))
 
 
@@ -73,3 +74,19 @@ def test_a_hot_wallet_is_counted_exactly(spark):
     out = {r.wallet: r for r in mk.trader_totals(df).collect()}
     assert out[hot].buy_volume == 300.0 and out[hot].trades == 300
     assert sum(r.buy_volume for r in out.values()) == sum(r.sell_volume for r in out.values()) == 1500.0
+
+
+@pytest.mark.parametrize("name,lookups", [("market_trades", 1), ("wallet_funders", 1),
+                                          ("amm_swaps", 2)])
+def test_chain_wide_lookups_are_broadcast_semi_joins(spark, sf0001, name, lookups):
+    # With automatic broadcasts off, as for tables too large for them, the
+    # few keys a job looks up are still broadcast after their size probe, so
+    # the chain-wide table is filtered as it is read rather than shuffled.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = JOBS[name](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    semi = [line for line in text.splitlines() if "BroadcastHashJoin" in line and "LeftSemi" in line]
+    assert len(semi) >= lookups, f"{name}: {len(semi)} broadcast semi joins"
