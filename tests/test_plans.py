@@ -77,7 +77,7 @@ def test_a_hot_wallet_is_counted_exactly(spark):
 
 
 @pytest.mark.parametrize("name,lookups", [("market_trades", 1), ("wallet_funders", 1),
-                                          ("amm_swaps", 2)])
+                                          ("amm_swaps", 3), ("amm_user_growth", 1)])
 def test_chain_wide_lookups_are_broadcast_semi_joins(spark, sf0001, name, lookups):
     # With automatic broadcasts off, as for tables too large for them, the
     # few keys a job looks up are still broadcast after their size probe, so
