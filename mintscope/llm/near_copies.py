@@ -1,8 +1,8 @@
 """Groups of near-identical documents by the exact Jaccard similarity of their
 word shingles, found with a grouped prefix join.
 
-Two sets can only reach the threshold if they share an element among the
-first few of each, in any fixed order. Documents whose sets have the same size
+Two sets can only reach the threshold if they share a few elements among the
+first ones of each, in any fixed order. Documents whose sets have the same size
 and the same such prefix form one group, which the join handles as a unit;
 groups that share a prefix element are expanded to their members, whose whole
 sets are then compared. The order puts frequent shingles last, so a passage
@@ -20,7 +20,8 @@ from mintscope.llm.components import components
 from mintscope.llm.gathering import key_filter, map_batches, may_hold, store, sum_arrays, table
 from mintscope.llm.words import as_bytes, chunks, mix, shingles, split_words
 
-FREQUENCY_BITS = 21
+FREQUENCY_BITS = 20
+SHARED = 6
 
 
 def _frequencies(size: int):
@@ -63,7 +64,7 @@ def _summaries(size: int, share: int, grade):
             for key, values in _sets(batch, size):
                 n = len(values)
                 rank = grade.value[(values >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]
-                keep = n - -(-share * n // 100) + 1 if n else 0
+                keep = n - -(-share * n // 100) + min(SHARED, n) if n else 0
                 prefix = values[np.argsort(rank, kind="stable")[:keep]]
                 rows.append((key, n, _digest(values), _digest(prefix), prefix.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
@@ -72,6 +73,13 @@ def _summaries(size: int, share: int, grade):
     return summarise
 
 
+def _least_shared(size, share: int):
+    """How many prefix elements two linked sets share at least, if the smaller
+    has ``size`` elements: a prefix has ``SHARED`` elements more than the set may
+    lack, or as many as a small set must share at all."""
+    return F.least(F.lit(SHARED), F.ceil(size * share / 100))
+
+
 def _linked(docs: DataFrame, pairs: DataFrame, size: int, share: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole shingle sets reach the threshold."""
     wanted = key_filter(pairs.select("a").union(pairs.select("b")), "a")
@@ -138,16 +146,18 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     members = classes.join(groups, ["prefix_digest", "n_shingles"]).select("class_id", "group_id", "n_shingles")
     elements = (found.select("doc_id", "prefix_digest", "n_shingles", "prefix")
                 .join(groups.withColumnRenamed("group_id", "doc_id"), ["doc_id", "prefix_digest", "n_shingles"])
-                .select(F.col("doc_id").alias("group_id"), "members", F.explode("prefix").alias("element")))
-    elements = store(elements)
+                .select(F.col("doc_id").alias("group_id"), "n_shingles", "members", F.explode("prefix").alias("element"))
+                .repartition("element"))  # one shuffle serves both uses below
     leaders = (elements.groupBy("element").agg(F.min("group_id").alias("leader"), F.sum("members").alias("n"))
-               .where("n > 1"))
-    shared = store(elements.join(leaders, "element").select("element", "group_id", "leader"))
+               .where("n > 1").drop("n"))
+    shared = store(elements.join(leaders, "element").select("element", "group_id", "n_shingles", "leader"))
 
     # Copies of one text mostly link to the first of them, so comparing each
     # with that one settles a group of any size in as many comparisons.
-    near = (shared.where("group_id <> leader").select(F.col("leader").alias("a"), F.col("group_id").alias("b"))
-            .union(members.where("class_id <> group_id").select("group_id", "class_id")).distinct())
+    near = (shared.where("group_id <> leader").groupBy(F.col("leader").alias("a"), F.col("group_id").alias("b"))
+            .agg(F.count("*").alias("n"), F.max("n_shingles").alias("size"))
+            .where(F.col("n") >= _least_shared(F.col("size"), percent)).select("a", "b")
+            .union(members.where("class_id <> group_id").select("group_id", "class_id")))
     links = _linked(docs, store(near), words, percent)
     known = components(links)
 
@@ -163,7 +173,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     apart = (placed.withColumnRenamed("class_id", "a").join(other, "element")
              .where((F.col("part") < F.col("other")) & (100 * F.least("n_shingles", "m")
                                                         >= percent * F.greatest("n_shingles", "m")))
-             .select("a", "b").distinct())
+             .groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.least("n_shingles", "m")).alias("size"))
+             .where(F.col("n") >= _least_shared(F.col("size"), percent)).select("a", "b"))
     links = links.union(_linked(docs, store(apart), words, percent))
 
     whole = components(links).withColumnRenamed("node", "class_id")
