@@ -146,11 +146,12 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     members = classes.join(groups, ["prefix_digest", "n_shingles"]).select("class_id", "group_id", "n_shingles")
     elements = (found.select("doc_id", "prefix_digest", "n_shingles", "prefix")
                 .join(groups.withColumnRenamed("group_id", "doc_id"), ["doc_id", "prefix_digest", "n_shingles"])
-                .select(F.col("doc_id").alias("group_id"), "n_shingles", "members", F.explode("prefix").alias("element"))
+                .select(F.col("doc_id").alias("group_id"), "n_shingles", "members",
+                        F.posexplode("prefix").alias("place", "element"))
                 .repartition("element"))  # one shuffle serves both uses below
     leaders = (elements.groupBy("element").agg(F.min("group_id").alias("leader"), F.sum("members").alias("n"))
                .where("n > 1").drop("n"))
-    shared = store(elements.join(leaders, "element").select("element", "group_id", "n_shingles", "leader"))
+    shared = store(elements.join(leaders, "element").select("element", "place", "group_id", "n_shingles", "leader"))
 
     # Copies of one text mostly link to the first of them, so comparing each
     # with that one settles a group of any size in as many comparisons.
@@ -162,17 +163,21 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     known = components(links)
 
     # What is left are pairs that share an element but are not yet connected.
-    placed = (shared.select("element", "group_id").join(members, "group_id")
+    # Their sizes tell how many elements they must share, and so how early the
+    # first of these stand in both.
+    placed = (shared.select("element", "place", "group_id").join(members, "group_id")
               .join(known.withColumnRenamed("node", "class_id"), "class_id", "left")
-              .select("element", "class_id", "n_shingles", F.coalesce("component", "class_id").alias("part")))
+              .select("element", "place", "class_id", "n_shingles", F.coalesce("component", "class_id").alias("part")))
     placed = store(placed)
     mixed = placed.groupBy("element").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     placed = placed.join(mixed.select("element"), "element")
     other = placed.select("element", F.col("class_id").alias("b"), F.col("n_shingles").alias("m"),
-                          F.col("part").alias("other"))
+                          F.col("place").alias("there"), F.col("part").alias("other"))
+    spare = SHARED - F.ceil(percent * (F.col("n_shingles") + F.col("m")) / (100 + percent))
     apart = (placed.withColumnRenamed("class_id", "a").join(other, "element")
              .where((F.col("part") < F.col("other")) & (100 * F.least("n_shingles", "m")
-                                                        >= percent * F.greatest("n_shingles", "m")))
+                                                        >= percent * F.greatest("n_shingles", "m"))
+                    & (F.col("place") < F.col("n_shingles") + spare) & (F.col("there") < F.col("m") + spare))
              .groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.least("n_shingles", "m")).alias("size"))
              .where(F.col("n") >= _least_shared(F.col("size"), percent)).select("a", "b"))
     links = links.union(_linked(docs, store(apart), words, percent))
