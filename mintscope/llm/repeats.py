@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintscope.llm.gathering import key_filter, map_batches, may_hold, store, table
-from mintscope.llm.words import as_bytes, chunks, run_hashes, split_words
+from mintscope.llm.words import as_bytes, chunks, mix, run_hashes, split_words
 
 LEAST_WORDS = 40
 _SENTENCE_END = np.zeros(256, dtype=bool)
@@ -26,11 +26,12 @@ _SENTENCE_END[list(b".!?")] = True
 
 def _windows(texts: list[bytes], least: int):
     """For each window of a run of texts: its text's index, its place in bytes
-    within that text, the hash of its words and its fingerprint."""
+    within that text, the hash of its words, its fingerprint, and how many lines
+    of the text have that hash."""
     words = split_words(texts)
     count = len(words.hashes)
     if count == 0:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),)
     raw = np.frombuffer(words.data, dtype=np.uint8)
     breaks = np.flatnonzero(raw == 10)
     new = np.ones(count, dtype=bool)
@@ -50,26 +51,25 @@ def _windows(texts: list[bytes], least: int):
     both = both[:, owner[both[0]] == owner[both[1] - 1]]
     low, high = np.divmod(np.unique(both[0] * len(line) + both[1]), len(line))
     if len(low) == 0:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),)
     hashes = np.append(hashes, np.uint64(0))
     fingerprint = np.minimum.reduceat(hashes, np.stack([low, high], axis=1).ravel())[::2]
     text = owner[low]
+    lines, times = np.unique(mix(hashes[:-1] + owner.astype(np.uint64)), return_counts=True)
+    times = times[np.searchsorted(lines, mix(fingerprint + text.astype(np.uint64)))]
     return (text, words.start[line[low]] - words.offset[text], words.end[line[high] - 1] - words.offset[text],
-            run_hashes(words.hashes, line[low], line[high]), fingerprint)
+            run_hashes(words.hashes, line[low], line[high]), fingerprint, times)
 
 
 def _fingerprints(least: int):
-    """Fingerprints of every text and how often each was selected anew."""
+    """Fingerprints of every text, each once, with the lines it stands for."""
     def select(batches):
         for batch in batches:
             texts = as_bytes(batch.column(0))
             for low, high in chunks(texts):
-                text, start, _, content, fingerprint = _windows(texts[low:high], least)
-                # Windows of one passage that select one line count once.
-                new = np.ones(len(text), dtype=bool)
-                new[1:] = (fingerprint[1:] != fingerprint[:-1]) | (text[1:] != text[:-1])
-                values, number = np.unique(fingerprint[new], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(number)],
+                text, *_, fingerprint, times = _windows(texts[low:high], least)
+                _, once = np.unique(mix(fingerprint + text.astype(np.uint64)), return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(fingerprint[once].view(np.int64)), pa.array(times[once])],
                                                  ["fingerprint", "n"])
     return select
 
@@ -92,7 +92,7 @@ def repeated_windows(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(), as_bytes(batch.column(1))
             for low, high in chunks(texts):
-                text, start, end, content, fingerprint = _windows(texts[low:high], least)
+                text, start, end, content, fingerprint, _ = _windows(texts[low:high], least)
                 keep = may_hold(repeated.value, fingerprint.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x[keep]) for x in (ids[low:high][text], start, end, content.view(np.int64))],
