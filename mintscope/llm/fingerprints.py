@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 RUN_WORDS = 3
-DRAWN = 48
-PARTS = 40
+DRAWN = 40
+PARTS = 64
 PLACE_BITS = 24
 PLACE_MASK = (1 << PLACE_BITS) - 1
 BLOCK_ROWS = 1000
