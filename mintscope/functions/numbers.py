@@ -50,10 +50,10 @@ def registry_project(token_id: Column, digits: int = 6) -> Column:
     a long."""
     d = _digits(token_id)
     head = F.when(F.length(d) > digits, d.substr(F.lit(1), F.length(d) - digits)).otherwise(F.lit("0"))
-    return F.when(d.rlike("^[0-9]+$"), head.try_cast("bigint"))
+    return F.when(d.rlike(r"^[0-9]+\z"), head.try_cast("bigint"))
 
 
 def registry_edition(token_id: Column, digits: int = 6) -> Column:
     """``id mod 10^digits``: the edition number inside a registry project."""
     d = _digits(token_id)
-    return F.when(d.rlike("^[0-9]+$"), F.substring(d, -digits, digits).cast("bigint"))
+    return F.when(d.rlike(r"^[0-9]+\z"), F.substring(d, -digits, digits).cast("bigint"))

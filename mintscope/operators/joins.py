@@ -13,18 +13,15 @@ MAX_BROADCAST_KEYS = 500_000
 def probe_keys(keys: DataFrame, key: str,
                max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> tuple[DataFrame, bool]:
     """The distinct non-NULL values of ``keys[key]`` as column ``_key``, and
-    whether bounded probes show at most ``max_broadcast_keys`` of them.
+    whether there are at most ``max_broadcast_keys`` of them.
 
-    The raw rows are counted first (``limit(max_broadcast_keys + 1).count()``,
-    one stage that stops early and bounds the distinct count from above);
-    only when those are too many are the distinct keys counted. The probes
-    evaluate ``keys``, which should be cheap to compute or a snapshot.
+    The raw rows are counted first, which needs no shuffle and bounds the
+    distinct count from above; only when those are too many are the distinct
+    keys counted. The counts evaluate ``keys``, which should be cheap to compute or a snapshot.
     """
     present = keys.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
     distinct = present.distinct()
-    limit = max_broadcast_keys + 1
-    fits = (present.limit(limit).count() <= max_broadcast_keys
-            or distinct.limit(limit).count() <= max_broadcast_keys)
+    fits = present.count() <= max_broadcast_keys or distinct.count() <= max_broadcast_keys
     return distinct, fits
 
 

@@ -100,11 +100,13 @@ def venue_wash_trades(t: Tables, venue: str, funders: DataFrame, as_of=DEFAULT_A
 def _shared_funders(spark: SparkSession, t: Tables, as_of, until=None,
                     materialize: bool = False, window: DataFrame | None = None) -> DataFrame:
     """Publishes the funder table under ``wallet_funders`` and reads it back by
-    name, so both venues use one published copy."""
+    name, so both venues use one published copy. A closed window, as a replay
+    has, gets a table of its own and leaves the current one as it is."""
     funders = compute_wallet_funders(t, as_of, until, window)
+    name = "wallet_funders" if until is None else "wallet_funders_replay"
     if materialize:
-        return publish(funders, "wallet_funders", t.root)
-    return publish_view(funders, "wallet_funders")
+        return publish(funders, name, t.root)
+    return publish_view(funders, name)
 
 
 # ---------------------------------------------------------------- jobs
@@ -336,7 +338,8 @@ def wash_trades_incremental(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("platform", "day").parquet(path))
     first_day = midnight_before(as_of, WINDOW_DAYS).date()
-    table = spark.read.parquet(path)
+    # With no trades there is no file to take the schema from.
+    table = spark.read.schema(flagged.schema).parquet(path)
     return (table.where(F.col("day") >= F.lit(first_day))
             .select(*rules.WASH_COLUMNS))
 

@@ -76,7 +76,8 @@ def conform(df: DataFrame, name: str) -> tuple[DataFrame, Column]:
             # Text that is not hex would silently become NULL.
             checks.append(raw.isNull() | value.isNotNull())
         else:
-            value = raw.cast(field.dataType)
+            # A value that does not fit becomes NULL, and its row invalid.
+            value = raw if src == field.dataType else raw.try_cast(field.dataType)
             if src != field.dataType:
                 checks.append(raw.isNull() | value.isNotNull())
         cols.append(value.alias(field.name))
@@ -87,7 +88,7 @@ def conform(df: DataFrame, name: str) -> tuple[DataFrame, Column]:
         elif isinstance(field.dataType, T.BinaryType) and field.name in HASH_NAMES:
             checks.append(value.isNull() | (F.length(value) == 32))
         elif field.name in TOKEN_ID_NAMES:
-            checks.append(value.isNull() | value.rlike("^[0-9]+$"))
+            checks.append(value.isNull() | value.rlike(r"^[0-9]+\z"))
     valid = reduce(lambda a, b: a & b, checks, F.lit(True))
     return df.select(*cols, F.coalesce(valid, F.lit(False)).alias("row_valid")), valid
 

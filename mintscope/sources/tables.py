@@ -82,10 +82,6 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "usd_prices": ("contract_address", "minute", "price"),
 }
 
-# Tables whose size does not grow with the chain: token and collection
-# metadata. Joins against them may be broadcast.
-FIXED_SIZE = frozenset({"erc20_tokens", "nft_collections"})
-
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``{root}/{name}.parquet`` (a file or a folder of files) with its
