@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from mintscope.llm.gathering import map_batches, table
 from mintscope.llm.words import run_hashes
 
-HELD_PIECES = 300_000
+HELD_PIECES = 200_000
 CHUNK_CHARS = 1 << 20
+RUNS_TOGETHER = 8  # runs whose new pieces are encoded together
 _tables: list[tuple[np.ndarray, np.ndarray]] = []
 
 
@@ -238,10 +239,15 @@ class Encoder:
         """Encode texts in runs of bounded length. For each run ``low`` to
         ``high`` of the texts it yields their ids end to end and where each
         text's begin. A special token in a text keeps its own id."""
+        parts = list(_parts(texts))
+        for k in range(0, len(parts), RUNS_TOGETHER):
+            yield from self._encode(texts, parts[k:k + RUNS_TOGETHER])
+
+    def _encode(self, texts: list[str], parts: list[tuple[int, int]]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         if len(self.known) > HELD_PIECES:
             self.clear()
         fresh: dict[int, str | int] = {}
-        runs = [(low, high, *self._scan(texts[low:high], fresh)) for low, high in _parts(texts)]
+        runs = [(low, high, *self._scan(texts[low:high], fresh)) for low, high in parts]
         self._learn([k for k, p in fresh.items() if isinstance(p, str)], [p for p in fresh.values() if isinstance(p, str)])
         for key, token in fresh.items():
             if not isinstance(token, str):
