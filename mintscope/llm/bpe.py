@@ -345,9 +345,23 @@ def digests(docs: DataFrame, vocabulary_file: str) -> DataFrame:
 def round_trips(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``n_tokens`` of every text, and as ``exact``
     whether the ids decode to the text again."""
-    done = decode(encode(docs.select("doc_id", "text"), vocabulary_file), vocabulary_file)
-    return done.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+    name = _ship(docs.sparkSession, vocabulary_file)
+    docs = docs.select("doc_id", "text")
+
+    def run(batches):
+        encoder = Encoder(vocabulary(SparkFiles.get(name)))
+        for batch in batches:
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for low, high, ids, first in encoder.encode(texts):
+                exact = [encoder.decode(ids[first[k]:first[k + 1]]) == texts[low + k] for k in range(high - low)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(low, high - low),
+                     pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32())),
+                     pa.array(np.diff(first), pa.int64()), pa.array(exact, pa.bool_())],
+                    ["doc_id", "ids", "n_tokens", "exact"])
+
+    return map_batches(docs, run, docs.select("doc_id", F.expr("cast(null as array<int>)").alias("ids"), F.expr(
+        "cast(null as long)").alias("n_tokens"), F.expr("cast(null as boolean)").alias("exact")).schema)
 
 
 def default_vocabulary() -> str:
