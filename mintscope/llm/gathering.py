@@ -6,6 +6,7 @@ import tempfile
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from functools import wraps
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,11 @@ _shipped: set[str] = set()
 
 def map_batches(df: DataFrame, function, schema) -> DataFrame:
     """``df.mapInArrow`` with this package sent along, so that it need not be
-    installed on the executors."""
+    installed on the executors.
+
+    Spark keeps Python workers for later tasks. After each task they return the
+    memory it freed, so that an idle worker holds none of it.
+    """
     context = df.sparkSession.sparkContext
     if context.applicationId not in _shipped:
         package = Path(__file__).resolve().parents[1]
@@ -30,7 +35,14 @@ def map_batches(df: DataFrame, function, schema) -> DataFrame:
                 file.write(source, source.relative_to(package.parent))
         context.addPyFile(archive)
         _shipped.add(context.applicationId)
-    return df.mapInArrow(function, schema)
+
+    @wraps(function)
+    def run(batches):
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return df.mapInArrow(run, schema)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

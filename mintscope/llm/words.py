@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C17
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _STEPS = np.random.default_rng(20240229).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
