@@ -4,6 +4,7 @@ with plain Python versions, exact round trips or held-out accuracy."""
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -192,7 +193,20 @@ def test_archive_returns_what_was_written(spark, tmp_path):
 
 def test_strict_formats_of_personal_data():
     # Invented addresses and numbers.
-    text = ("ü a.b@c.example.com.x@y.org 1.2.3.4.5 300.1.1.1 4111 1111-1111 1111 4111111111111112 +1 (017) 555-7713 +12 @x.y")
-    found = [(personal_data.KINDS[k], text[s:e]) for k, s, e in personal_data.certain(text)]
-    assert found == [("email", re.search(r"\S+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)[0]), ("ip", "1.2.3.4"),
-                     ("card", "4111 1111-1111 1111"), ("phone", "+1 (017) 555-7713")]
+    def found(text):
+        return [(personal_data.KINDS[k], text[s:e]) for k, s, e in personal_data.certain(text)]
+
+    assert found("ü a.b@c.example.com.x@y.org, 1.2.3.4.5; 300.1.1.1; 4111 1111-1111 1111, 4111111111111112, "
+                 "+1 (017) 555-7713 +12 @x.y") == [
+        ("email", "a.b@c.example.com.x"), ("ip", "1.2.3.4"), ("card", "4111 1111-1111 1111"),
+        ("phone", "+1 (017) 555-7713")]
+    # Numbers with only a blank between them are one run of digits, here too long for a card.
+    assert found("4111 1111-1111 1111 4111111111111112") == []
+
+
+def test_addresses_equal_those_of_the_plain_pattern():
+    # Invented text around at signs, where a leftmost search is easily got wrong.
+    pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    for letters in itertools.product("a.@ -", repeat=7):
+        text = "".join(letters)
+        assert [(s, e) for k, s, e in personal_data.certain(text) if k == 0] == [m.span() for m in pattern.finditer(text)]
