@@ -19,13 +19,15 @@ from mintscope.operators import registry as reg
 from mintscope.operators.timeseries import fill_calendar, running_metrics
 from mintscope.plans.registry import replayed_catalogs, strict_catalogs
 from mintscope.session import use_utc
-from mintscope.sources import Tables, publish_view
+from mintscope.sources import Tables, publish_view, shared_table
 
 STATS_START = "2022-06-20"
 DEFAULT_END = "2022-07-31"
 TOP_TRADES = 12
 TOP_TRADERS = 30
 
+MARKET_INPUTS = ("market_payments", "market_tokens", "chain_txs", "erc20_tokens", "nft_collections",
+                 "decoded_calls")
 MARKET_COLUMNS = ["block_time", "nft_contract_address", "nft_token_id", "price", "currency",
                   "buyer", "seller", "tx_hash", "platform", "project_name", "artist_name",
                   "token_id", "sale_type"]
@@ -56,10 +58,11 @@ def enrich_sales(t: Tables, catalogs: DataFrame) -> DataFrame:
 
 def market_trades(spark: SparkSession, root: str) -> DataFrame:
     """Enriched marketplace sales, repeated per matching catalog row as the
-    replayed catalogs give them; published as ``market_trades``."""
+    replayed catalogs give them; stored once as ``market_trades``, which all
+    reports read."""
     t = _tables(spark, root)
-    out = enrich_sales(t, replayed_catalogs(t)).select(*MARKET_COLUMNS)
-    return publish_view(out, "market_trades")
+    return shared_table(spark, root, "market_trades", MARKET_INPUTS,
+                        lambda: enrich_sales(t, replayed_catalogs(t)).select(*MARKET_COLUMNS))
 
 
 def market_trades_strict(spark: SparkSession, root: str) -> DataFrame:

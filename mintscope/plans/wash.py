@@ -21,11 +21,14 @@ from mintscope.functions import day_of
 from mintscope.functions.time import as_utc, midnight_before
 from mintscope.operators import funding, trades as tr, wash as rules
 from mintscope.session import table_path, use_utc
-from mintscope.sources import Tables, publish, publish_view, snapshot
+from mintscope.sources import Tables, shared_table, snapshot
 
 DEFAULT_AS_OF = "2022-08-01T00:00:00+00:00"
 WINDOW_DAYS = 30
 
+FUNDER_INPUTS = ("nft_trades", "chain_txs", "address_labels")
+AUDIT_INPUTS = (*FUNDER_INPUTS, "nft_collections", "royalty_updates", "erc20_tokens", "usd_prices")
+
 TRADE_COLUMNS = ["tx_hash", "block_time", "platform", "nft_contract_address", "nft_token_id",
                  "buyer", "seller", "original_amount", "currency_contract", "usd_amount",
                  "ingested_at"]
@@ -48,17 +51,16 @@ def trade_window(t: Tables, as_of=DEFAULT_AS_OF, until=None, days: int = WINDOW_
     return tr.recent_trades(t.nft_trades, as_of, days, until=until, distinct=distinct)
 
 
-def audit_window(t: Tables, as_of=DEFAULT_AS_OF, until=None) -> DataFrame:
+def audited_trades(t: Tables, as_of=DEFAULT_AS_OF, until=None) -> DataFrame:
     """The deduplicated window trades of the audited venues and the baseline
-    market, computed once and kept as a parquet snapshot.
+    market.
 
-    The funder lookup and every rule of both venues read it: the window is a
-    slice of the trade history that the audit would otherwise scan and
-    deduplicate a dozen times.
+    The funder lookup and every rule of both venues read them: a slice of the
+    trade history that the audit would otherwise scan and deduplicate a dozen
+    times, so it is stored before use.
     """
     platforms = (*tr.AUDITED_VENUES, *rules.BASELINE_PLATFORMS)
-    return snapshot(trade_window(t, as_of, until).where(F.col("platform").isin(*platforms)),
-                    columnar=True)
+    return trade_window(t, as_of, until).where(F.col("platform").isin(*platforms))
 
 
 def compute_wallet_funders(t: Tables, as_of=DEFAULT_AS_OF, until=None,
@@ -76,11 +78,11 @@ def venue_wash_trades(t: Tables, venue: str, funders: DataFrame, as_of=DEFAULT_A
                       window: DataFrame | None = None) -> DataFrame:
     """Every window trade of ``venue`` with its USD value and rule flags.
 
-    ``window`` is the audit window (``audit_window``); it is computed here
+    ``window`` holds the ``audited_trades``; they are computed and stored here
     when not given.
     """
     if window is None:
-        window = audit_window(t, as_of, until)
+        window = snapshot(audited_trades(t, as_of, until), columnar=True)
     venue_trades = window.where(F.col("platform") == venue)
     base = rules.baseline_trades(window)
     mt = rules.repeat_token_sales(rules.erc721_trades(venue_trades, t.nft_collections))
@@ -97,16 +99,18 @@ def venue_wash_trades(t: Tables, venue: str, funders: DataFrame, as_of=DEFAULT_A
     return flagged.select(*rules.WASH_COLUMNS)
 
 
-def _shared_funders(spark: SparkSession, t: Tables, as_of, until=None,
-                    materialize: bool = False, window: DataFrame | None = None) -> DataFrame:
-    """Publishes the funder table under ``wallet_funders`` and reads it back by
-    name, so both venues use one published copy. A closed window, as a replay
-    has, gets a table of its own and leaves the current one as it is."""
-    funders = compute_wallet_funders(t, as_of, until, window)
-    name = "wallet_funders" if until is None else "wallet_funders_replay"
-    if materialize:
-        return publish(funders, name, t.root)
-    return publish_view(funders, name)
+def _shared_window(t: Tables, as_of, until=None) -> DataFrame:
+    """The stored ``audited_trades``, which both venue audits read."""
+    return shared_table(t.spark, t.root, "audited_trades", ("nft_trades",),
+                        lambda: audited_trades(t, as_of, until), as_of, until)
+
+
+def _shared_funders(t: Tables, as_of, until=None) -> DataFrame:
+    """The stored funder table, named ``wallet_funders``, which both venue
+    audits read. A closed window, as a replay has, gets a table of its own and
+    leaves the current one as it is."""
+    return shared_table(t.spark, t.root, "wallet_funders" if until is None else "wallet_funders_replay",
+                        FUNDER_INPUTS, lambda: compute_wallet_funders(t, as_of, until), as_of, until)
 
 
 # ---------------------------------------------------------------- jobs
@@ -156,12 +160,10 @@ def first_funders(spark: SparkSession, root: str) -> DataFrame:
     return funding.first_funders(t.chain_txs, t.address_labels)
 
 
-def wallet_funders(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                   materialize: bool = False) -> DataFrame:
-    """First funder of every wallet active on the audited venues, published as
+def wallet_funders(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """First funder of every wallet active on the audited venues, stored once as
     ``wallet_funders`` for both venue audits."""
-    t = _tables(spark, root)
-    return _shared_funders(spark, t, as_of, materialize=materialize)
+    return _shared_funders(_tables(spark, root), as_of)
 
 
 def repeat_token_sales(spark: SparkSession, root: str, venue: str = "lumen",
@@ -215,7 +217,7 @@ def funding_links(spark: SparkSession, root: str, venue: str = "lumen",
                   as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rule wf pairs of one venue."""
     t = _tables(spark, root)
-    funders = _shared_funders(spark, t, as_of)
+    funders = _shared_funders(t, as_of)
     v = trade_window(t, as_of, distinct=False).where(F.col("platform") == venue)
     return rules.funding_links(v, funders)
 
@@ -231,23 +233,25 @@ def blocklist_hits(spark: SparkSession, root: str, venue: str = "lumen", as_of=D
 
 
 def wash_trades(spark: SparkSession, root: str, venue: str, as_of=DEFAULT_AS_OF,
-                blocklist: dict | None = None, until=None, name: str | None = None) -> DataFrame:
-    """The audit of one venue, published under ``name`` when given."""
+                blocklist: dict | None = None, until=None) -> DataFrame:
+    """The audit of one venue."""
     t = _tables(spark, root)
-    window = audit_window(t, as_of, until)
-    funders = _shared_funders(spark, t, as_of, until, materialize=True, window=window)
-    out = venue_wash_trades(t, venue, funders, as_of, until, blocklist, window)
-    return publish_view(out, name) if name else out
+    return venue_wash_trades(t, venue, _shared_funders(t, as_of, until), as_of, until, blocklist,
+                             _shared_window(t, as_of, until))
 
 
 def wash_trades_lumen(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Every recent lumen trade with its wash-trading flags."""
-    return wash_trades(spark, root, "lumen", as_of, name="wash_trades_lumen")
+    """Every recent lumen trade with its wash-trading flags, stored once as
+    ``wash_trades_lumen`` for the summaries of the audit."""
+    return shared_table(spark, root, "wash_trades_lumen", AUDIT_INPUTS,
+                        lambda: wash_trades(spark, root, "lumen", as_of), as_of)
 
 
 def wash_trades_quartz(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Every recent quartz trade with its wash-trading flags."""
-    return wash_trades(spark, root, "quartz", as_of, name="wash_trades_quartz")
+    """Every recent quartz trade with its wash-trading flags, stored once as
+    ``wash_trades_quartz`` for the summaries of the audit."""
+    return shared_table(spark, root, "wash_trades_quartz", AUDIT_INPUTS,
+                        lambda: wash_trades(spark, root, "quartz", as_of), as_of)
 
 
 def wash_trades_blocklisted(spark: SparkSession, root: str, venue: str = "lumen",
@@ -267,14 +271,9 @@ def wash_trades_replay(spark: SparkSession, root: str, venue: str = "lumen",
     return wash_trades(spark, root, venue, as_of, until=until)
 
 
-def both_venues(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                materialize_funders: bool = True) -> DataFrame:
-    """The audits of both venues, sharing one published funder table."""
-    t = _tables(spark, root)
-    window = audit_window(t, as_of)
-    funders = _shared_funders(spark, t, as_of, materialize=materialize_funders, window=window)
-    return (venue_wash_trades(t, "lumen", funders, as_of, window=window)
-            .unionByName(venue_wash_trades(t, "quartz", funders, as_of, window=window)))
+def both_venues(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The stored audits of both venues."""
+    return wash_trades_lumen(spark, root, as_of).unionByName(wash_trades_quartz(spark, root, as_of))
 
 
 def wash_rule_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -329,19 +328,15 @@ def wash_trades_incremental(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     """Daily re-run of both venue audits into one table partitioned by platform
     and day. Only the partitions this run computes are replaced, so re-running
     or resuming leaves the same table; earlier days stay as their last run left
-    them. Returns this run's rows read back from the table."""
-    flagged = both_venues(spark, root, as_of, materialize_funders=True)
-    path = table_path(spark, "wash_trades", root)
+    them. Returns this run's rows from the stored audits, which later runs do
+    not touch."""
+    flagged = both_venues(spark, root, as_of)
     # Rebalance rather than repartition: adaptive execution splits a day
     # holding a large share of the trades over several writers.
     (flagged.hint("rebalance", "platform", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("platform", "day").parquet(path))
-    first_day = midnight_before(as_of, WINDOW_DAYS).date()
-    # With no trades there is no file to take the schema from.
-    table = spark.read.schema(flagged.schema).parquet(path)
-    return (table.where(F.col("day") >= F.lit(first_day))
-            .select(*rules.WASH_COLUMNS))
+     .partitionBy("platform", "day").parquet(table_path(spark, "wash_trades", root)))
+    return flagged.select(*rules.WASH_COLUMNS)
 
 
 def wash_wallet_exposure(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -370,7 +365,7 @@ def funder_clusters(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
     and the trades between two wallets it funded (the cluster view behind
     rule wf)."""
     t = _tables(spark, root)
-    funders = _shared_funders(spark, t, as_of, materialize=True)
+    funders = _shared_funders(t, as_of)
     trades = (trade_window(t, as_of).where(F.col("platform").isin(*tr.AUDITED_VENUES))
               .select("tx_hash", "block_time", "platform", "nft_contract_address", "nft_token_id",
                       "buyer", "seller", "original_amount", "currency_contract", "usd_amount",

@@ -1,6 +1,6 @@
 """Input tables: declared schemas, readers, validation and publishing."""
 
 from mintscope.sources.tables import SCHEMAS, Tables, read_table
-from mintscope.sources.catalog import publish, publish_view, snapshot
+from mintscope.sources.catalog import publish, publish_view, shared_table, snapshot
 
-__all__ = ["SCHEMAS", "Tables", "read_table", "publish", "publish_view", "snapshot"]
+__all__ = ["SCHEMAS", "Tables", "read_table", "publish", "publish_view", "shared_table", "snapshot"]

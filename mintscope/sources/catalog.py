@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mintscope.session import ensure_checkpoint_dir, storage_root, table_path
 
@@ -65,3 +68,54 @@ def snapshot(df: DataFrame, columnar: bool = False) -> DataFrame:
     path = f"{storage_root(spark)}/mintscope/_snapshots/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet table at ``path``, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def input_state(spark: SparkSession, root: str, tables: tuple[str, ...]) -> str:
+    """A short text that changes when a file of ``tables`` in ``root`` is added,
+    removed or rewritten. Only names, sizes and times are read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([f"{root.rstrip('/')}/{name}.parquet" for name in tables]))
+    found = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime")
+                                          .cast("decimal(38,0)"))).first()
+    return f"{found[0]}:{found[1]}"
+
+
+def shared_table(spark: SparkSession, root: str, name: str, tables: tuple[str, ...],
+                 build: Callable[[], DataFrame], *parameters) -> DataFrame:
+    """The table ``name`` derived from ``tables`` in ``root``: written once and
+    read by every job that needs it, in this application and later ones.
+
+    It is built again when an input file or one of ``parameters`` (cutoff
+    times, for example) differs from every stored copy. A list of finished
+    copies is kept next to them and extended only after a copy is complete, so
+    a stopped job leaves nothing that others would read. Copies are never
+    changed; readers of an earlier one keep it. Stored copies know nothing of
+    the code that wrote them: start from a new storage folder after a release
+    that changes results.
+    """
+    key = repr((input_state(spark, root, tables), *map(str, parameters)))
+    base = table_path(spark, f"shared/{name}", root)
+    finished = read_if_exists(spark, f"{base}/finished")
+    held = None
+    if finished is not None:
+        last = finished.where(F.col("key") == key).orderBy(F.col("written").desc()).first()
+        held = read_if_exists(spark, last["path"]) if last else None
+    if held is None:
+        path = f"{base}/{uuid.uuid4().hex}"
+        df = build()
+        df.write.parquet(path)
+        (spark.range(1).select(F.lit(key).alias("key"), F.lit(path).alias("path"),
+                               F.current_timestamp().alias("written"))
+         .write.mode("append").parquet(f"{base}/finished"))
+        held = spark.read.schema(df.schema).parquet(path)
+    return publish_view(held, name)

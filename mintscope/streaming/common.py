@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from mintscope.sources.tables import SCHEMAS
 
-# Rows arrive at most this long after their block time.
-MAX_LATENESS = "96 hours"
-# Watermark delay: the lateness bound plus a margin for the boundary.
-WATERMARK_DELAY = "97 hours"
+# Files read per micro-batch, so that a first run does not take the whole
+# backlog at once.
+MAX_FILES = 1000
 
 TRADE_KEY = ["tx_hash", "block_time", "platform", "nft_contract_address", "nft_token_id",
              "buyer", "seller", "original_amount", "currency_contract", "usd_amount"]
 
 
-def trade_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def trade_stream(spark: SparkSession, source: str, max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """The trade feed at ``source`` (a folder new parquet files land in, or one
     parquet file) read as a stream with the declared schema.
 
@@ -25,20 +23,8 @@ def trade_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     """
     if source.endswith(".parquet"):
         source = source + "*"
-    reader = spark.readStream.schema(SCHEMAS["nft_trades"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
-
-
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The parquet table at ``path``, or None before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    return (spark.readStream.schema(SCHEMAS["nft_trades"])
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
 
 def run_available(query) -> None:

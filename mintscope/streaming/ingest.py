@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintscope.session import table_path, use_utc
-from mintscope.streaming.common import TRADE_KEY, read_if_exists, run_available, trade_stream
+from mintscope.sources.catalog import read_if_exists
+from mintscope.streaming.common import MAX_FILES, TRADE_KEY, run_available, trade_stream
 
 INGEST_COLUMNS = ["day"] + TRADE_KEY + ["ingested_at"]
 
@@ -52,7 +53,7 @@ def merge_batch(batch: DataFrame, path: str) -> None:
 
 
 def ingest_trades(spark: SparkSession, source: str, table: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None) -> None:
+                  max_files_per_trigger: int = MAX_FILES) -> None:
     """Run the ingestion stream over everything available at ``source``."""
     use_utc(spark)
     stream = trade_stream(spark, source, max_files_per_trigger)

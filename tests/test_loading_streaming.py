@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mintscope.plans import wash
 from mintscope.sources import loading
-from mintscope.streaming.ingest import ingest_trades
+from mintscope.streaming.ingest import ingest_trades, merge_batch
 from mintscope.streaming.volume import platform_volume
 from tests.frames import addr, h, table, ts
 
@@ -103,6 +103,25 @@ def test_streaming_volume_survives_restart(spark, tmp_path):
     assert rerun == again
 
 
+def test_volume_counts_very_late_rows_and_repairs_after_a_stop(spark, tmp_path):
+    source, folder, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    table(spark, "nft_trades", [trade(1, "2024-01-20T10:00:00")]).write.parquet(source)
+    platform_volume(spark, source, folder, ckpt)
+    late = table(spark, "nft_trades", [trade(2, "2024-01-02T10:00:00", "2024-01-20T11:00:00", usd=4.0)])
+    # As if a first attempt at the batch had stopped between the merge and the totals.
+    merge_batch(late, f"{folder}/trades")
+    late.write.mode("append").parquet(source)
+    found = {str(r.day): (r.trades, r.usd_volume) for r in platform_volume(spark, source, folder, ckpt).collect()}
+    assert found == {"2024-01-20": (1, 1.0), "2024-01-02": (1, 4.0)}
+
+
+def test_an_earlier_daily_run_stays_readable(spark, sf0001):
+    earlier = wash.wash_trades_incremental(spark, sf0001, as_of="2022-07-15T00:00:00+00:00")
+    n = earlier.count()
+    wash.wash_trades_incremental(spark, sf0001)
+    assert earlier.count() == n > 0
+
+
 def test_incremental_audit_is_the_union_and_reruns_to_the_same_table(spark, sf001):
     first = wash.wash_trades_incremental(spark, sf001)
     n = first.count()

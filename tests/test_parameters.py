@@ -44,7 +44,7 @@ def test_grid_takes_the_callers_colours(spark, sf0001):
 
 
 def test_a_replay_leaves_the_current_funders(spark, sf0001):
-    wash.wallet_funders(spark, sf0001, materialize=True)
+    wash.wallet_funders(spark, sf0001)
     before = spark.table("wallet_funders").count()
     wash.wash_trades_replay(spark, sf0001, as_of="2022-06-10T00:00:00+00:00").count()
     assert spark.table("wallet_funders").count() == before

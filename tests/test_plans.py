@@ -10,6 +10,7 @@ import io
 import pytest
 
 from mintscope.plans import amm, attestations, market, registry, wash
+from mintscope.sources import Tables
 
 # Jobs that write tables or run streams when called are checked elsewhere.
 JOBS = {
@@ -22,6 +23,15 @@ JOBS = {
     and fn.__code__.co_argcount - len(fn.__defaults__ or ()) == 2
 }
 
+# These jobs return a stored table; what is checked is how that is computed.
+JOBS |= {
+    "market_trades": lambda spark, root: market.enrich_sales(
+        Tables(spark, root), market.replayed_catalogs(Tables(spark, root))),
+    "wallet_funders": lambda spark, root: wash.compute_wallet_funders(Tables(spark, root)),
+    "wash_trades_lumen": lambda spark, root: wash.wash_trades(spark, root, "lumen"),
+    "wash_trades_quartz": lambda spark, root: wash.wash_trades(spark, root, "quartz"),
+}
+
 
 def plan_text(df) -> str:
     out = io.StringIO()
