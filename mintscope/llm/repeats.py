@@ -1,12 +1,14 @@
 """Removal of passages that occur earlier in a collection of documents.
 
-Lines, broken again at the ends of sentences, are compared as hashes. Every
-stretch of consecutive lines that holds at least ``least`` words is a window, and
-the smallest line hash in a window is its fingerprint: any repeated passage of
-that length contains a whole window, so both copies select the same fingerprint.
-Windows around fingerprints that occur more than once are then matched by their
-whole content. Windows reach as far back and as far forward as needed from each
-line, so together they cover a repeated passage from its first line to its last.
+A passage is any run of at least ``least`` words, wherever it begins or ends, and
+a word goes if it is part of a run of ``least`` words that occurs earlier. That is
+what extending every match word by word in both directions would find.
+
+Few runs have to be compared. The smallest hash among the shorter word sequences
+within a run is its fingerprint, so equal runs have equal fingerprints, and only
+runs with a fingerprint that occurs more than once can be repeated. Neighbouring
+runs mostly share their fingerprint and form a stretch. Stretches with the same
+words are compared once, and only different ones run by run.
 """
 
 from __future__ import annotations
@@ -17,71 +19,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintscope.llm.gathering import key_filter, map_batches, may_hold, store, table
-from mintscope.llm.words import as_bytes, chunks, mix, run_hashes, split_words
+from mintscope.llm.words import Words, as_bytes, chunks, run_hashes, split_words
 
 LEAST_WORDS = 40
-_SENTENCE_END = np.zeros(256, dtype=bool)
-_SENTENCE_END[list(b".!?")] = True
-
-
-def _windows(texts: list[bytes], least: int):
-    """For each window of a run of texts: its text's index, its place in bytes
-    within that text, the hash of its words, its fingerprint, and how many lines
-    of the text have that hash."""
-    words = split_words(texts)
-    count = len(words.hashes)
-    if count == 0:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),)
-    raw = np.frombuffer(words.data, dtype=np.uint8)
-    breaks = np.flatnonzero(raw == 10)
+
+
+def _stretches(words: Words, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of runs of ``least`` words that begin at neighbouring words and
+    share their fingerprint: each one's text, the places of its first run and
+    after its last, and the fingerprint.
+
+    A stretch has no more runs than one word sequence can be part of, so runs
+    that do not overlap are never in the same one.
+    """
+    size = max(1, least * 2 // 5)
+    width = least - size + 1
+    count = len(words.hashes) - least + 1
+    if count <= 0:
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+    place = np.arange(count + width - 1)
+    lowest, held = run_hashes(words.hashes, place, place + size), 1
+    while held < width:
+        step = min(held, width - held)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        held += step
+    place = place[:count]
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))[:count]
     new = np.ones(count, dtype=bool)
-    new[1:] = _SENTENCE_END[raw[words.end[:-1] - 1]]
-    new[1:] |= np.searchsorted(breaks, words.end[:-1]) != np.searchsorted(breaks, words.start[1:])
-    line = np.append(np.flatnonzero(new), count)
-    owner = np.searchsorted(words.first, line[:-1], side="right") - 1
-    hashes = run_hashes(words.hashes, line[:-1], line[1:])
-
-    # From each line forward, and from each line's end backward, as few lines
-    # as hold enough words.
-    index = np.arange(len(line) - 1)
-    forward = np.stack([index, np.searchsorted(line, line[:-1] + least)])
-    backward = np.stack([np.searchsorted(line, line[1:] - least, side="right") - 1, index + 1])
-    both = np.concatenate([forward, backward], axis=1)
-    both = both[:, (both[0] >= 0) & (both[1] < len(line))]
-    both = both[:, owner[both[0]] == owner[both[1] - 1]]
-    low, high = np.divmod(np.unique(both[0] * len(line) + both[1]), len(line))
-    if len(low) == 0:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),)
-    hashes = np.append(hashes, np.uint64(0))
-    fingerprint = np.minimum.reduceat(hashes, np.stack([low, high], axis=1).ravel())[::2]
-    text = owner[low]
-    lines, times = np.unique(mix(hashes[:-1] + owner.astype(np.uint64)), return_counts=True)
-    times = times[np.searchsorted(lines, mix(fingerprint + text.astype(np.uint64)))]
-    return (text, words.start[line[low]] - words.offset[text], words.end[line[high] - 1] - words.offset[text],
-            run_hashes(words.hashes, line[low], line[high]), fingerprint, times)
+    new[1:] = (lowest[1:] != lowest[:-1]) | (text[1:] != text[:-1])
+    new |= (place - np.maximum.accumulate(np.where(new, place, 0))) % width == 0
+    low = np.flatnonzero(new)
+    text = text[low]
+    high = np.minimum(np.append(low[1:], count), words.first[text + 1] - least + 1)
+    whole = high > low
+    return text[whole], low[whole], high[whole], lowest[low[whole]]
 
 
 def _fingerprints(least: int):
-    """Fingerprints of every text, each once, with the lines it stands for."""
+    """Fingerprints of all stretches and how many have each."""
     def select(batches):
         for batch in batches:
             texts = as_bytes(batch.column(0))
             for low, high in chunks(texts):
-                text, *_, fingerprint, times = _windows(texts[low:high], least)
-                _, once = np.unique(mix(fingerprint + text.astype(np.uint64)), return_index=True)
-                yield pa.RecordBatch.from_arrays([pa.array(fingerprint[once].view(np.int64)), pa.array(times[once])],
-                                                 ["fingerprint", "n"])
+                found, times = np.unique(_stretches(split_words(texts[low:high]), least)[3], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["fingerprint", "n"])
     return select
 
 
-def repeated_windows(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
-    """Windows whose words occur earlier: in a document with a smaller
+def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
+    """Passages whose words occur earlier: in a document with a smaller
     ``doc_id``, or further up in the same one without overlap.
 
-    Returns ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text) and
-    ``source``, the document with the first occurrence. White space and the
-    case of A-Z make no difference. Null and short texts have no windows; rows
-    without ``doc_id`` are neither searched nor a source.
+    Returns ``doc_id``, ``start`` and ``end`` (numbers of words, from 0, end
+    exclusive) and ``source``, the document with the first occurrence. Long
+    passages come in several overlapping parts. White space and the case of A-Z
+    make no difference. Null and short texts have no passages; rows without
+    ``doc_id`` are neither searched nor a source.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     selected = map_batches(docs.select("text"), _fingerprints(least), "fingerprint long, n long")
@@ -91,23 +84,44 @@ def repeated_windows(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     def around(batches):
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(), as_bytes(batch.column(1))
-            for low, high in chunks(texts):
-                text, start, end, content, fingerprint, _ = _windows(texts[low:high], least)
+            for first, last in chunks(texts):
+                words = split_words(texts[first:last])
+                text, low, high, fingerprint = _stretches(words, least)
                 keep = may_hold(repeated.value, fingerprint.view(np.int64))
+                text, low, high = text[keep], low[keep], high[keep]
+                begin = np.append(0, np.cumsum(high - low))
+                run = np.arange(begin[-1]) + np.repeat(low - begin[:-1], high - low)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[keep]) for x in (ids[low:high][text], start, end, content.view(np.int64))],
-                    ["doc_id", "start", "end", "content"])
-
-    windows = store(map_batches(docs, around, "doc_id long, start long, end long, content long"))
-    first = (windows.groupBy("content")
-             .agg(F.min("doc_id").alias("source"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    matched = windows.join(first, "content")
-    inside = (matched.where("doc_id = source").groupBy("content")
-              .agg(F.min("end").alias("first_end")))
-    later = matched.where("doc_id <> source").select("doc_id", "start", "end", "source")
-    again = (matched.where("doc_id = source").join(inside, "content").where("start >= first_end")
-             .select("doc_id", "start", "end", "source"))
-    return later.unionByName(again)
+                    [pa.array(ids[first:last][text]), pa.array(low - words.first[text]),
+                     pa.array(fingerprint[keep].view(np.int64)),
+                     pa.array(run_hashes(words.hashes, low, high + least - 1).view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(begin, pa.int32()),
+                                              pa.array(run_hashes(words.hashes, run, run + least).view(np.int64)))],
+                    ["doc_id", "place", "fingerprint", "content", "runs"])
+
+    stretches = store(map_batches(
+        docs, around, "doc_id long, place long, fingerprint long, content long, runs array<long>"))
+    contents = store(stretches.groupBy("content").agg(
+        F.min(F.struct("doc_id", "place")).alias("own"), F.count("*").alias("n"),
+        F.first("fingerprint").alias("fingerprint"), F.first("runs").alias("runs")))
+    # Runs can only occur in other stretches with the same fingerprint.
+    varied = contents.groupBy("fingerprint").count().where("count > 1")
+    same = (contents.where("n > 1").select("content", "own", "fingerprint", (F.size("runs") - 1).alias("high"))
+            .join(varied, "fingerprint", "left_anti")
+            .select("content", F.col("own.doc_id").alias("source"), F.col("own.place").alias("source_place"),
+                    F.lit(0).alias("low"), "high"))
+    runs = (contents.join(varied, "fingerprint", "left_semi")
+            .select("content", "own", F.posexplode("runs").alias("i", "run")))
+    first = runs.groupBy("run").agg(F.min(F.struct("own.doc_id", (F.col("own.place") + F.col("i")).alias("place"))).alias("at"))
+    # Runs of a stretch that continue each other in the source too are one match.
+    matches = (runs.select("content", "i", "run").join(first, "run")
+               .groupBy("content", F.col("at.doc_id").alias("source"), (F.col("at.place") - F.col("i")).alias("source_place"))
+               .agg(F.min("i").alias("low"), F.max("i").alias("high")).unionByName(same))
+    return (stretches.select("doc_id", "place", "content").join(matches, "content")
+            .where((F.col("source") < F.col("doc_id"))
+                   | (F.col("source") == F.col("doc_id")) & (F.col("source_place") + least <= F.col("place")))
+            .select("doc_id", (F.col("place") + F.col("low")).alias("start"),
+                    (F.col("place") + F.col("high") + least).alias("end"), "source"))
 
 
 def remove_repeats(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
@@ -119,7 +133,7 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     ``repeats_of``. A text that only repeats others becomes empty. ``n_chars``,
     if there is one, is brought up to date for changed texts.
     """
-    spans = repeated_windows(docs, least).groupBy(F.col("doc_id").alias("_doc")).agg(
+    spans = repeated_passages(docs, least).groupBy(F.col("doc_id").alias("_doc")).agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_cut"),
         F.sort_array(F.collect_set("source")).alias("repeats_of"))
     joined = docs.drop("repeats_of").join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
@@ -130,10 +144,12 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
             texts = batch.column(place).to_pylist()
             for i in np.flatnonzero(batch.column(cuts).is_valid().to_numpy(zero_copy_only=False)):
                 raw, kept, at = texts[i].encode(), [], 0
+                words = split_words([raw])
                 for span in batch.column(cuts)[int(i)].as_py():
-                    if span["start"] > at:
-                        kept.append(raw[at:span["start"]])
-                    at = max(at, span["end"])
+                    start, end = words.start[span["start"]], words.end[span["end"] - 1]
+                    if start > at:
+                        kept.append(raw[at:start])
+                    at = max(at, end)
                 texts[i] = b"".join([*kept, raw[at:]]).decode().strip()
             columns = list(batch.columns)
             columns[place] = pa.array(texts, pa.string())

@@ -108,6 +108,29 @@ def test_repeats_within_one_text_keep_the_first(spark):
     assert got.text == passage
 
 
+def test_repeats_that_begin_and_end_anywhere_equal_brute_force(spark):
+    draw, texts = random.Random(3), []
+    for seed in range(40):
+        text = prose(seed, draw.randint(0, 90))
+        for _ in range(draw.randint(0, 3) if texts else 0):  # pieces of earlier texts, around the least length
+            source = draw.choice(texts)
+            begin = draw.randint(0, len(source))
+            text += source[begin:begin + draw.randint(35, 70)] + prose(100 + seed, draw.randint(0, 5))
+        texts.append(text)
+    texts += [["same"] * 130, prose(7, 11) * 12]
+    first, left = {}, []
+    for i, text in enumerate(texts):
+        gone = set()
+        for k in range(len(text) - 39):
+            doc, place = first.setdefault(tuple(text[k:k + 40]), (i, k))
+            if doc < i or place + 40 <= k:
+                gone.update(range(k, k + 40))
+        left.append([word for k, word in enumerate(text) if k not in gone])
+    assert sum(map(len, left)) < sum(map(len, texts)) - 1000
+    got = repeats.remove_repeats(docs_of(spark, [" ".join(t) for t in texts])).collect()
+    assert {r.doc_id: r.text.split() for r in got} == dict(enumerate(left))
+
+
 def test_language_accuracy_on_held_out_texts(spark):
     alphabets = {"ba": "abcde ", "zy": "vwxyz ", "öä": "öäüaz "}
     draw = random.Random(5)
