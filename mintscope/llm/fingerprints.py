@@ -11,14 +11,15 @@ All of it is Spark SQL; texts never leave the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 RUN_WORDS = 3
-DRAWN = 40
 PARTS = 64
 PLACE_BITS = 24
-PLACE_MASK = (1 << PLACE_BITS) - 1
+HASH_BITS = 64 - PLACE_BITS
 BLOCK_ROWS = 1000
 
 
@@ -36,42 +37,36 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     ``PARTS`` longs.
 
     A run begins at every word and holds up to three words; words are what
-    stands between blanks. The ``DRAWN`` smallest different hashes of runs, with
-    all their occurrences, stand for the text. Equal texts have equal
-    fingerprints, and a null text has that of an empty one.
+    stands between blanks. Every part chooses from all runs of the text. Equal
+    texts have equal fingerprints, and a null text has that of an empty one.
     """
     df = _held(df, "_words", F.split(F.coalesce(text, F.lit("")), " "))
-    df = _held(df, "_runs", F.transform("_words", lambda w, i: F.xxhash64(
-        w, *(F.get("_words", i + k) for k in range(1, RUN_WORDS)))))
-    df = _held(df, "_drawn", F.slice(F.sort_array(F.array_distinct("_runs")), 1, DRAWN))
-    df = _held(df, "_last", F.array_max("_drawn"))
-    df = _held(df, "_places", F.filter(
-        F.sequence(F.lit(0), F.size("_runs") - 1), lambda i: F.get("_runs", i) <= F.col("_last")))
-    # The n-th occurrence of a run is an element of its own. Its hash and its
-    # place in the text share one long.
-    df = _held(df, "_elements", F.flatten(F.transform("_drawn", lambda run: F.transform(
-        F.filter("_places", lambda i: F.get("_runs", i) == run),
-        lambda i, n: _packed(F.xxhash64(run, n), i.cast("long"))))))
+    # Sorted by hash, equal runs follow each other in the order of their places.
+    df = _held(df, "_runs", F.sort_array(F.transform("_words", lambda w, i: F.shiftleft(F.shiftright(F.xxhash64(
+        w, *(F.get("_words", i + k) for k in range(1, RUN_WORDS))), PLACE_BITS), PLACE_BITS).bitwiseOR(i.cast("long")))))
+    df = _held(df, "_starts", F.filter(F.sequence(F.lit(0), F.size("_runs") - 1), lambda i: ~F.shiftright(
+        F.get("_runs", i), PLACE_BITS).eqNullSafe(F.shiftright(F.get("_runs", i - 1), PLACE_BITS))))
+    # The n-th occurrence of a run is an element of its own. Its place and its
+    # hash share one long, by which the elements return to the text's order.
+    df = _held(df, "_elements", F.sort_array(F.flatten(F.transform("_starts", lambda start, k: F.transform(
+        F.slice("_runs", start + 1, F.coalesce(F.get("_starts", k + 1), F.size("_runs")) - start),
+        lambda run, n: F.shiftleft(run, HASH_BITS).bitwiseOR(
+            F.shiftrightunsigned(F.xxhash64(F.shiftright(run, PLACE_BITS), n), PLACE_BITS)))))))
+    df = _held(df, "_hashes", F.transform("_elements", lambda e: e.bitwiseAND((1 << HASH_BITS) - 1)))
 
     def part(number: Column) -> Column:
-        ranked = F.sort_array(F.transform("_elements", lambda e: _packed(
-            F.xxhash64(F.shiftright(e, PLACE_BITS), number), e.bitwiseAND(PLACE_MASK))))
-        return F.get(F.transform(F.array(F.slice(ranked, 1, 2)), _in_order), 0)
+        return _let(F.transform("_hashes", lambda e: F.xxhash64(e, number)), lambda ranks: _let(
+            F.array_min(ranks), lambda a: _let(
+                F.array_min(F.array_remove(ranks, a)), lambda b: F.when(
+                    F.array_position(ranks, a) > F.array_position(ranks, b), F.xxhash64(b, a)).otherwise(F.xxhash64(a, b)))))
 
     df = df.withColumn(name, F.transform(F.sequence(F.lit(1), F.lit(PARTS)), part))
-    return df.drop("_words", "_runs", "_drawn", "_last", "_places", "_elements")
-
-
-def _packed(hashed: Column, place: Column) -> Column:
-    return hashed.bitwiseAND(~PLACE_MASK).bitwiseOR(place.bitwiseAND(PLACE_MASK))
+    return df.drop("_words", "_runs", "_starts", "_elements", "_hashes")
 
 
-def _in_order(pair: Column) -> Column:
-    """Hash of one or two packed elements in the order of their places."""
-    first, second = F.get(pair, 0), F.get(pair, 1)
-    a, b = F.shiftright(first, PLACE_BITS), F.shiftright(second, PLACE_BITS)
-    return F.when(first.bitwiseAND(PLACE_MASK) > second.bitwiseAND(PLACE_MASK), F.xxhash64(b, a)).otherwise(
-        F.xxhash64(a, b))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` calculated once, within a lambda function."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def likeness(a: str, b: str) -> Column:

@@ -188,6 +188,19 @@ def test_fingerprints_of_texts_and_their_edited_copies(spark):
     assert all(got[i].near_edited > got[i].near_next for i in range(1, 12))
 
 
+def test_few_changes_in_long_texts_lower_the_likeness(spark):
+    pairs = []
+    for seed in range(40):
+        text = prose(seed, 2300)
+        edited = list(text)
+        for k in random.Random(seed).sample(range(len(text)), 8):
+            edited[k] = "changed"
+        pairs.append((" ".join(text), " ".join(edited)))
+    df = fingerprints.with_fingerprint(spark.createDataFrame(pairs, "a string, b string"), "a", "p")
+    found = [r[0] for r in fingerprints.with_fingerprint(df, "b", "q").select(fingerprints.likeness("p", "q")).collect()]
+    assert sum(x == 1 for x in found) < 10 and min(found) > 0.8
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     page = ("<html><head><title>t</title><script>x('</p>')</script></head><body><nav><a>Home</a></nav><article><h1>Head &amp; "
             "line</h1><p>One <b>two</b>\n three<p>Four&#39;s<div class='comments'>Nice!</div></article><footer>f</footer>")
