@@ -65,14 +65,15 @@ class Words:
     offset: np.ndarray
 
 
-def split_words(texts: list[bytes]) -> Words:
-    """Find and hash the words of every text."""
+def split_words(texts: list[bytes], gaps: np.ndarray = _SPACE) -> Words:
+    """Find and hash the words of every text. ``gaps`` is 1 for each byte that
+    separates words; a line end has to."""
     data = b"\n".join(texts)
     offset = np.zeros(len(texts) + 1, dtype=np.int64)
     np.cumsum([len(t) + 1 for t in texts], out=offset[1:])
     raw = np.frombuffer(data, dtype=np.uint8)
     gap = np.ones(len(raw) + 2, dtype=np.int8)
-    gap[1:-1] = _SPACE[raw]
+    gap[1:-1] = gaps[raw]
     edges = np.flatnonzero(gap[1:] != gap[:-1])
     start, end = edges[0::2], edges[1::2]
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
