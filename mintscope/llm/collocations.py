@@ -25,6 +25,8 @@ SHARDS = 2
 UNKNOWN = "und"
 HELD_KEYS = 1 << 20
 
+_NAMES = ["key", "lang", "phrase", "n"]
+
 _BREAKS = np.zeros(256, dtype=np.int8)
 _BREAKS[[*b".,;:!?\n\x0b\x0c\r"]] = 1
 _GAPS = _BREAKS.copy()
@@ -54,9 +56,11 @@ class Phrases:
             self.keys.append(mix(total + np.uint64(k)).view(np.int64))
             self.whole.append(piece[:len(piece) - k] == piece[k:])
 
-    def text(self, place: int, length: int) -> bytes:
-        words = self.words
-        return b" ".join(words.data[words.start[i]:words.end[i]] for i in range(place, place + length)).translate(_LOWER)
+    def texts(self, place: np.ndarray, length: int) -> list[str]:
+        """The phrases of ``length`` words from each ``place`` on."""
+        data = self.words.data.translate(_LOWER)
+        low, high = self.words.start[place].tolist(), self.words.end[place + length - 1].tolist()
+        return [b" ".join(data[a:b].split()).decode() for a, b in zip(low, high)]
 
 
 def _batches_of(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[list[str], Phrases]]:
@@ -139,21 +143,19 @@ def _names(longest: int, wanted):
         seen = np.zeros(HELD_KEYS, dtype=np.int64)
         for langs, found in _batches_of(batches, longest):
             number = np.diff(found.words.first)
-            rows = [(None, lang, None, int(n)) for lang, n in zip(langs, number) if n]
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(langs), pa.int64()), pa.array(langs, pa.string()),
+                                              pa.nulls(len(langs), pa.string()), pa.array(number)], _NAMES)
             for length in range(1, len(found.keys) + 1):
                 place = np.flatnonzero(found.whole[length - 1])
                 key, first = np.unique(found.keys[length - 1][place], return_index=True)
                 slot = key & (HELD_KEYS - 1)
                 new = (seen[slot] != key) & may_hold(wanted.value, key)
                 seen[slot[new]] = key[new]
-                place = place[first[new]]
+                key, place = key[new], place[first[new]]
                 doc = np.searchsorted(found.words.first, place, side="right") - 1
-                rows += [(k, langs[d], found.text(p, length).decode(), None)
-                         for k, d, p in zip(key[new].tolist(), doc.tolist(), place.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([row[i] for row in rows], type=kind)
-                 for i, kind in enumerate((pa.int64(), pa.string(), pa.string(), pa.int64()))],
-                ["key", "lang", "phrase", "n"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key), pa.array(langs, pa.string()).take(pa.array(doc)),
+                     pa.array(found.texts(place, length), pa.string()), pa.nulls(len(key), pa.int64())], _NAMES)
     return find
 
 
@@ -174,7 +176,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10,
     names = store(map_batches(docs, _names(longest, wanted), "key long, lang string, phrase string, n long"))
     named = names.where("key is not null").select("key", "lang", "phrase").dropDuplicates(["key"])
     return (store(counts.withColumnRenamed("n", "f").join(named, "key").select("lang", "phrase", "length", "f")),
-            names.where("key is null").groupBy("lang").agg(F.sum("n").alias("n")))
+            names.where("key is null").groupBy("lang").agg(F.sum("n").alias("n")).where("n > 0"))
 
 
 def _cuts(phrases: DataFrame) -> DataFrame:
