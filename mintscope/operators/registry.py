@@ -19,6 +19,8 @@ from mintscope.operators.ordering import number_rows
 # registry gives its first project.
 FIRST_PROJECT_ID = {"Registry A": 3, "Registry B": 0}
 
+BLOCK_RANGE = 100_000
+
 ADD_PROJECT = "addProject"
 RENAME_PROJECT = "updateProjectName"
 SET_ARTIST = "updateProjectArtistName"
@@ -48,12 +50,13 @@ def assign_project_ids(adds: DataFrame, first_ids: dict[str, int] = FIRST_PROJEC
     """Numbers each registry's successful project creations in call order:
     block, then trace path element by element (a prefix first), then hash.
 
-    Numbering is distributed (``number_rows``): a registry's calls are spread
-    over sorted slices instead of being gathered in one task.
+    Calls are numbered within ranges of ``BLOCK_RANGE`` blocks, whose size the
+    chain itself bounds, so a registry is never gathered in one task.
     """
     ok = adds.where(F.col("success")).select(
         "platform", "block_number", "trace_address", "tx_hash", F.col("text_arg").alias("name"))
-    numbered = number_rows(ok, ["platform"], ["block_number", "trace_address", "tx_hash"], "_n")
+    numbered = number_rows(ok, ["platform"], ["block_number", "trace_address", "tx_hash"], "_n",
+                           slice_by=F.floor(F.col("block_number") / BLOCK_RANGE))
     return numbered.select(
         "platform",
         (F.col("_n") + _first_id(first_ids) - 1).cast("bigint").alias("project_id"),
