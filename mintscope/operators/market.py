@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mintscope.functions import bytes_text, registry_edition, registry_project, scaled_amount, short_address
 from mintscope.operators.joins import keep_matching
+from mintscope.operators.ordering import number_rows
 
 # Decimals assumed for a payment currency missing from the token list.
 DEFAULT_DECIMALS = 18
@@ -123,3 +124,23 @@ def daily_volume(trades: DataFrame) -> DataFrame:
     """Sum of price and number of sales per UTC day (currencies mixed)."""
     return (trades.groupBy(F.to_date("block_time").alias("day"))
             .agg(F.sum("price").alias("volume"), F.count(F.lit(1)).alias("trades")))
+
+
+def daily_floor(payments: DataFrame, tokens: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Sales with lowest and median price per collection, UTC day and currency.
+
+    A payment counts once for every collection among its token events, with its
+    whole price. The median is exact: sales are put in order of price over many
+    tasks (``number_rows``), so a collection with most of a day's sales is never
+    sorted, or its prices held, in one.
+    """
+    sold = tokens.select("tx_hash", "trade_id", F.col("token_address").alias("nft_contract_address")).distinct()
+    sales = scale_amounts(payments.join(sold, ["tx_hash", "trade_id"]), currencies).select(
+        "nft_contract_address", F.to_date("block_time").alias("day"), F.col("currency").alias("currency_contract"),
+        F.col("currency_text").alias("currency"), "price")
+    group = ["nft_contract_address", "day", "currency_contract"]
+    placed = number_rows(sales, group, ["price"], "place", size="sales")
+    middle = (2 * F.col("place")).between(F.col("sales"), F.col("sales") + 2)  # one row, or two if even
+    return placed.groupBy(*group).agg(
+        F.min("currency").alias("currency"), F.count(F.lit(1)).alias("sales"), F.min("price").alias("floor_price"),
+        F.avg(F.when(middle, F.col("price"))).alias("median_price"))

@@ -196,3 +196,10 @@ def split_token_ids(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     tagged = mk.tag_platform(t.market_tokens, reg.registry_contracts(t.nft_collections))
     return mk.split_token_ids(tagged).select("trade_id", "token_id", "platform", "project_id", "edition")
+
+
+def market_collection_floor(spark: SparkSession, root: str) -> DataFrame:
+    """Per collection, day and currency, marketplace sales with the lowest and the
+    median sale price."""
+    t = _tables(spark, root)
+    return mk.daily_floor(t.market_payments, t.market_tokens, t.erc20_tokens)
