@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintscope.operators.joins import MAX_BROADCAST_KEYS, keep_matching, probe_keys
+from mintscope.operators.graph import chain_ends
+from mintscope.operators.joins import MAX_BROADCAST_KEYS, keep_matching, key_set, probe_keys
+from mintscope.sources.catalog import snapshot
 
 # Address label kinds whose senders are not counted as funders: trading
 # aggregators and centralised exchanges pay out to anyone.
@@ -21,10 +23,11 @@ def labelled(labels: DataFrame, kinds) -> DataFrame:
 def exclude_listed(df: DataFrame, column: str, listed: DataFrame) -> DataFrame:
     """Rows whose ``column`` is not among ``listed.address``. NULL survives.
 
-    An anti join: rows are never repeated, whatever the lists hold.
+    An anti join: rows are never repeated, whatever the lists hold. Lists of up to
+    ``MAX_BROADCAST_KEYS`` addresses are broadcast after a count, so ``df`` is
+    filtered as it is read, and a busy exchange's rows don't meet in one task.
     """
-    keys = listed.select(F.col("address").alias("_listed")).distinct()
-    return df.join(keys, F.col(column) == F.col("_listed"), "left_anti")
+    return df.join(key_set(listed, "address"), F.col(column) == F.col("_key"), "left_anti")
 
 
 def first_funders(transactions: DataFrame, labels: DataFrame, wallets: DataFrame | None = None,
@@ -89,3 +92,20 @@ def merge_funding_state(state: DataFrame, new_transactions: DataFrame, labels: D
         F.min(F.struct("funded_at", "funding_tx", "funder")).alias("_b"))
     return best.select("wallet", F.col("_b.funded_at").alias("funded_at"),
                        F.col("_b.funding_tx").alias("funding_tx"), F.col("_b.funder").alias("funder"))
+
+
+def funding_roots(wallets: DataFrame, funders: DataFrame) -> DataFrame:
+    """Where the money of each of ``wallets`` first came from.
+
+    Follows ``funders`` (``wallet``, ``funder``) back from each wallet to the
+    address without one, ``root``, over ``hops`` steps. If the chain runs into a
+    cycle, ``in_cycle`` is true, ``root`` the cycle's smallest address and ``hops``
+    the steps to the first address on it. ``root_wallets`` counts the given
+    wallets with that root.
+    """
+    ends = chain_ends(funders.select(F.col("wallet").alias("node"), F.col("funder").alias("next")))
+    found = snapshot(wallets.join(ends.withColumnRenamed("node", "wallet"), "wallet", "left").select(
+        "wallet", F.coalesce("end", "wallet").alias("root"), F.coalesce("steps", F.lit(0)).alias("hops"),
+        F.coalesce("in_cycle", F.lit(False)).alias("in_cycle")), columnar=True)
+    sizes = found.groupBy("root").agg(F.count(F.lit(1)).alias("root_wallets"))
+    return found.join(sizes, "root").select("wallet", "root", "hops", "in_cycle", "root_wallets")

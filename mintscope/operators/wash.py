@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from mintscope.functions import day_of
 from mintscope.operators.changelog import latest_values
 from mintscope.operators.funding import exclude_listed, labelled
+from mintscope.operators.graph import connected_components
 from mintscope.operators.trades import BASELINE_PLATFORMS, pair_key, trades_of_standard
+from mintscope.sources.catalog import snapshot
 
 RULES = ("mt", "sb", "lv", "hp", "wf", "mn")
 
@@ -179,3 +181,22 @@ WASH_COLUMNS = [
 def erc721_trades(trades: DataFrame, collections: DataFrame) -> DataFrame:
     """Trades in ERC-721 collections, the only ones rule mt counts."""
     return trades_of_standard(trades, collections, "erc721")
+
+
+def trading_rings(flagged: DataFrame) -> DataFrame:
+    """Wallets tied together by suspicious trades with each other, whatever the
+    venue and direction and over any number of others.
+
+    ``flagged`` are audited trades; those count where ``sb_filter`` or
+    ``wf_filter`` holds. ``ring`` is the smallest wallet of the ring. Each wallet
+    has its ring's ``ring_wallets``, ``ring_trades`` and their known value
+    ``ring_usd``. A wallet that traded only with itself is a ring of one.
+    """
+    trades = flagged.where(F.col("sb_filter") | F.col("wf_filter")).select("buyer", "seller", "usd_amount")
+    rings = snapshot(connected_components(trades, "buyer", "seller").withColumnRenamed("component", "ring"), columnar=True)
+    # Trades are added up per wallet first, so a busy one is combined early.
+    made = (trades.groupBy(F.col("buyer").alias("node")).agg(F.count(F.lit(1)).alias("trades"), F.sum("usd_amount").alias("usd")))
+    totals = (rings.join(made, "node", "left").groupBy("ring")
+              .agg(F.count(F.lit(1)).alias("ring_wallets"), F.sum("trades").alias("ring_trades"),
+                   F.coalesce(F.sum("usd"), F.lit(0.0)).alias("ring_usd")))
+    return rings.join(totals, "ring").select(F.col("node").alias("wallet"), "ring", "ring_wallets", "ring_trades", "ring_usd")

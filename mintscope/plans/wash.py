@@ -21,7 +21,8 @@ from mintscope.functions import day_of
 from mintscope.functions.time import as_utc, midnight_before
 from mintscope.operators import funding, trades as tr, wash as rules
 from mintscope.session import table_path, use_utc
-from mintscope.sources import Tables, shared_table, snapshot
+from mintscope.sources import (SCHEMAS, Tables, maintained_table, read_days, replace_since, shared_table,
+                               snapshot)
 
 DEFAULT_AS_OF = "2022-08-01T00:00:00+00:00"
 WINDOW_DAYS = 30
@@ -63,14 +64,25 @@ def audited_trades(t: Tables, as_of=DEFAULT_AS_OF, until=None) -> DataFrame:
     return trade_window(t, as_of, until).where(F.col("platform").isin(*platforms))
 
 
-def compute_wallet_funders(t: Tables, as_of=DEFAULT_AS_OF, until=None,
-                           window: DataFrame | None = None) -> DataFrame:
-    """First funder of every wallet active on the audited venues in the window."""
-    if window is None:
-        window = trade_window(t, as_of, until, distinct=False)
-    wallets = tr.active_wallets(window)
-    found = funding.first_funders(t.chain_txs, t.address_labels, wallets)
-    return found.select("wallet", "funder")
+def funding_state(t: Tables) -> DataFrame:
+    """First inbound transaction of every address over all history.
+
+    Stored, and brought up to date from the transactions that arrived since. When
+    labels change, senders may count that did not before, so it is built anew.
+    """
+    return maintained_table(
+        t.spark, t.root, "funding_state", "chain_txs", ("address_labels",),
+        lambda txs: funding.funding_state(txs, t.address_labels),
+        lambda state, txs: funding.merge_funding_state(state, txs, t.address_labels), SCHEMAS["chain_txs"])
+
+
+def compute_wallet_funders(t: Tables, as_of=DEFAULT_AS_OF, until=None, state: DataFrame | None = None) -> DataFrame:
+    """First funder of every wallet active on the audited venues in the window,
+    looked up in ``state`` or else in all transactions."""
+    wallets = tr.active_wallets(trade_window(t, as_of, until, distinct=False))
+    if state is None:
+        return funding.first_funders(t.chain_txs, t.address_labels, wallets).select("wallet", "funder")
+    return state.join(wallets, "wallet", "left_semi").select("wallet", "funder")
 
 
 def venue_wash_trades(t: Tables, venue: str, funders: DataFrame, as_of=DEFAULT_AS_OF,
@@ -110,7 +122,7 @@ def _shared_funders(t: Tables, as_of, until=None) -> DataFrame:
     audits read. A closed window, as a replay has, gets a table of its own and
     leaves the current one as it is."""
     return shared_table(t.spark, t.root, "wallet_funders" if until is None else "wallet_funders_replay",
-                        FUNDER_INPUTS, lambda: compute_wallet_funders(t, as_of, until), as_of, until)
+                        FUNDER_INPUTS, lambda: compute_wallet_funders(t, as_of, until, funding_state(t)), as_of, until)
 
 
 # ---------------------------------------------------------------- jobs
@@ -156,8 +168,7 @@ def exclude_listed_senders(spark: SparkSession, root: str,
 def first_funders(spark: SparkSession, root: str) -> DataFrame:
     """First non-exchange, non-aggregator sender to every address that ever
     received a transaction."""
-    t = _tables(spark, root)
-    return funding.first_funders(t.chain_txs, t.address_labels)
+    return funding_state(_tables(spark, root)).select("wallet", "funder", "funded_at")
 
 
 def wallet_funders(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -326,19 +337,36 @@ def wash_daily_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
 
 def wash_trades_incremental(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily re-run of both venue audits into one table partitioned by platform
-    and day. Only the partitions this run computes are replaced, so re-running
-    or resuming leaves the same table; earlier days stay as their last run left
-    them. Returns this run's rows from the stored audits, which later runs do
-    not touch."""
+    and day. The run replaces every day of its window, days without trades any
+    more included; earlier days stay as their last run left them. Running again
+    or resuming leaves the same table, which ``wash_trade_history`` reads. Returns
+    this run's rows from the stored audits, which later runs do not touch."""
     flagged = both_venues(spark, root, as_of)
-    # Rebalance rather than repartition: adaptive execution splits a day
-    # holding a large share of the trades over several writers.
-    (flagged.hint("rebalance", "platform", "day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("platform", "day").parquet(table_path(spark, "wash_trades", root)))
+    replace_since(flagged, table_path(spark, "wash_trades", root), "day",
+                  midnight_before(as_of, WINDOW_DAYS).date(), by=("platform",))
     return flagged.select(*rules.WASH_COLUMNS)
 
 
+def wash_trade_history(spark: SparkSession, root: str) -> DataFrame:
+    """All days that runs of ``wash_trades_incremental`` have written."""
+    use_utc(spark)
+    return read_days(spark, table_path(spark, "wash_trades", root)).select(*rules.WASH_COLUMNS)
+
+
+def wash_rings(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rings of wallets tied together by suspicious trades with each other on
+    either audited venue, directly or through others."""
+    return rules.trading_rings(both_venues(spark, root, as_of))
+
+
+def funding_roots(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Where the money of each wallet on the audited venues first came from,
+    following first funders back over any number of steps."""
+    t = _tables(spark, root)
+    wallets = tr.active_wallets(trade_window(t, as_of, distinct=False))
+    return funding.funding_roots(wallets, funding_state(t))
+
+
 def wash_wallet_exposure(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per venue and wallet: window trades it took part in, how many were
     flagged, and their USD volume. A self-trade counts once.

@@ -147,3 +147,27 @@ def test_top_prices_put_nulls_first(spark):
     df = spark.createDataFrame([(5.0,), (None,), (9.0,)], "price double")
     out = [r.price for r in df.orderBy(F.col("price").desc_nulls_first()).limit(12).collect()]
     assert out == [None, 9.0, 5.0]
+
+
+def test_collection_floor_has_exact_medians(spark):
+    coll, other, weth, coin = addr(0xC0), addr(0xC1), addr(0xE), addr(0xF)
+    prices = {(1, weth): [9, 1, 4, 2], (2, weth): [7, 3, 5], (1, coin): [8], (3, weth): [6, 6]}
+    pay, tok = [], []
+    for (day, currency), costs in prices.items():
+        for cost in costs:
+            k = len(pay)
+            pay.append({"trade_id": k, "block_time": ts(f"2024-01-0{day}T12:00:00"), "tx_hash": h(k), "buyer": A, "seller": B,
+                        "cost": cost * 100, "currency": currency})
+            # Two tokens of one collection count once, a second collection in its own right.
+            tok += [{"trade_id": k, "tx_hash": h(k), "token_address": coll, "token_id": i} for i in "12"]
+    tok += [{"trade_id": 0, "tx_hash": h(0), "token_address": other, "token_id": "1"},
+            {"trade_id": 1, "tx_hash": h(0), "token_address": other, "token_id": "1"}]
+    pay.append({"trade_id": 99, "block_time": ts("2024-01-01T12:00:00"), "tx_hash": h(99), "buyer": A, "seller": B,
+                "cost": 1, "currency": weth})
+    currencies = table(spark, "erc20_tokens", [{"contract_address": weth, "symbol": "WETH", "decimals": 2},
+                                               {"contract_address": coin, "symbol": None, "decimals": 2}])
+    rows = mk.daily_floor(table(spark, "market_payments", pay), table(spark, "market_tokens", tok), currencies).collect()
+    got = {(bytes(r[0]), r[1].day, bytes(r[2])): tuple(r[3:]) for r in rows}
+    assert got == {(coll, 1, weth): ("WETH", 4, 1.0, 3.0), (coll, 2, weth): ("WETH", 3, 3.0, 5.0),
+                   (coll, 1, coin): (None, 1, 8.0, 8.0), (coll, 3, weth): ("WETH", 2, 6.0, 6.0),
+                   (other, 1, weth): ("WETH", 1, 9.0, 9.0)}
