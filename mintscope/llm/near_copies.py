@@ -21,7 +21,6 @@ from mintscope.llm.gathering import key_filter, map_batches, may_hold, store, su
 from mintscope.llm.words import as_bytes, chunks, mix, shingles, split_words
 
 FREQUENCY_BITS = 20
-SHARED = 6
 
 
 def _frequencies(size: int):
@@ -64,7 +63,7 @@ def _summaries(size: int, share: int, grade):
             for key, values in _sets(batch, size):
                 n = len(values)
                 rank = grade.value[(values >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]
-                keep = n - -(-share * n // 100) + min(SHARED, n) if n else 0
+                keep = n - -(-share * n // 100) + 1 if n else 0
                 prefix = values[np.argsort(rank, kind="stable")[:keep]]
                 rows.append((key, n, _digest(values), _digest(prefix), prefix.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
@@ -73,11 +72,12 @@ def _summaries(size: int, share: int, grade):
     return summarise
 
 
-def _least_shared(size, share: int):
-    """How many prefix elements two linked sets share at least, if the smaller
-    has ``size`` elements: a prefix has ``SHARED`` elements more than the set may
-    lack, or as many as a small set must share at all."""
-    return F.least(F.lit(SHARED), F.ceil(size * share / 100))
+def _can_link(n, place, m, there, share: int):
+    """Whether sets of ``n`` and ``m`` elements can reach the threshold if their first
+    shared element stands at ``place`` and ``there``. All they share stands from
+    there on, so each must have enough elements left."""
+    least = F.ceil(share * (n + m) / (100 + share))
+    return (100 * F.least(n, m) >= share * F.greatest(n, m)) & (n - place >= least) & (m - there >= least)
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, size: int, share: int) -> DataFrame:
@@ -149,22 +149,24 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
                 .select(F.col("doc_id").alias("group_id"), "n_shingles", "members",
                         F.posexplode("prefix").alias("place", "element"))
                 .repartition("element"))  # one shuffle serves both uses below
-    leaders = (elements.groupBy("element").agg(F.min("group_id").alias("leader"), F.sum("members").alias("n"))
-               .where("n > 1").drop("n"))
-    shared = store(elements.join(leaders, "element").select("element", "place", "group_id", "n_shingles", "leader"))
-
-    # Copies of one text mostly link to the first of them, so comparing each
-    # with that one settles a group of any size in as many comparisons.
-    near = (shared.where("group_id <> leader").groupBy(F.col("leader").alias("a"), F.col("group_id").alias("b"))
-            .agg(F.count("*").alias("n"), F.max("n_shingles").alias("size"))
-            .where(F.col("n") >= _least_shared(F.col("size"), percent)).select("a", "b")
+    # An element's leader is the group in which it stands first. That is the one
+    # with the fewest rare elements of its own: among copies of one text, the text.
+    leaders = (elements.groupBy("element").agg(F.min(F.struct("place", "group_id", "n_shingles")).alias("first"),
+                                               F.sum("members").alias("n")).where("n > 1"))
+    shared = store(elements.join(leaders, "element").select(
+        "element", "place", "group_id", "n_shingles", F.col("first.group_id").alias("leader"),
+        F.col("first.place").alias("there"), F.col("first.n_shingles").alias("m")))
+
+    # Copies of one text mostly link to it, so comparing each with its leaders
+    # settles a group of any size in about as many comparisons.
+    near = (shared.where("group_id <> leader")
+            .where(_can_link(F.col("n_shingles"), F.col("place"), F.col("m"), F.col("there"), percent))
+            .select(F.col("leader").alias("a"), F.col("group_id").alias("b")).distinct()
             .union(members.where("class_id <> group_id").select("group_id", "class_id")))
     links = _linked(docs, store(near), words, percent)
     known = components(links)
 
     # What is left are pairs that share an element but are not yet connected.
-    # Their sizes tell how many elements they must share, and so how early the
-    # first of these stand in both.
     placed = (shared.select("element", "place", "group_id").join(members, "group_id")
               .join(known.withColumnRenamed("node", "class_id"), "class_id", "left")
               .select("element", "place", "class_id", "n_shingles", F.coalesce("component", "class_id").alias("part")))
@@ -173,13 +175,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     placed = placed.join(mixed.select("element"), "element")
     other = placed.select("element", F.col("class_id").alias("b"), F.col("n_shingles").alias("m"),
                           F.col("place").alias("there"), F.col("part").alias("other"))
-    spare = SHARED - F.ceil(percent * (F.col("n_shingles") + F.col("m")) / (100 + percent))
     apart = (placed.withColumnRenamed("class_id", "a").join(other, "element")
-             .where((F.col("part") < F.col("other")) & (100 * F.least("n_shingles", "m")
-                                                        >= percent * F.greatest("n_shingles", "m"))
-                    & (F.col("place") < F.col("n_shingles") + spare) & (F.col("there") < F.col("m") + spare))
-             .groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.least("n_shingles", "m")).alias("size"))
-             .where(F.col("n") >= _least_shared(F.col("size"), percent)).select("a", "b"))
+             .where((F.col("part") < F.col("other")) & _can_link(F.col("n_shingles"), F.col("place"), F.col("m"),
+                                                                 F.col("there"), percent))
+             .select("a", "b").distinct())
     links = links.union(_linked(docs, store(apart), words, percent))
 
     whole = components(links).withColumnRenamed("node", "class_id")

@@ -61,6 +61,25 @@ def test_near_copies_equal_brute_force(spark):
     assert got == {i: (len(s), part[i]) for i, s in enumerate(sets)}
 
 
+def test_a_large_group_just_below_the_threshold_keeps_every_link(spark):
+    # Copies of one text with random edits: most pairs share many words but not
+    # enough to link, while some do.
+    base, draw, texts = prose(7, 90), random.Random(7), []
+    for k in range(150):
+        copy = list(base)
+        for place in draw.sample(range(90), draw.choice([1, 2, 3, 4])):
+            copy[place] = f"new{k}x{place}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(t.split()[i:i + 4]) for i in range(87)} for t in texts]
+    part = list(range(150))
+    for a, b in itertools.combinations(range(150), 2):
+        if part[a] != part[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            low, high = sorted((part[a], part[b]))
+            part = [low if p == high else p for p in part]
+    got = {r[0]: r[2] for r in near_copies.near_copies(docs_of(spark, texts), 4, 85).collect()}
+    assert got == dict(enumerate(part)) and 1 < len(set(part)) < 150
+
+
 def test_one_of_each_group_stays_and_rows_without_id_too(spark):
     text = " ".join(prose(1, 50))
     rows = [(3, text), (5, text), (5, text), (None, text), (8, None), (9, "")]
