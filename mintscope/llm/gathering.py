@@ -6,12 +6,13 @@ import tempfile
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
-from functools import wraps
+from functools import reduce, wraps
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mintscope.sources.catalog import snapshot
 
@@ -56,28 +57,42 @@ def store(df: DataFrame) -> DataFrame:
     return snapshot(df, columnar=True)
 
 
+def _packed(array: np.ndarray) -> dict:
+    return {"kind": [array.dtype.str], "shape": [list(array.shape)], "data": [zlib.compress(array.tobytes(), 1)]}
+
+
+def _unpacked(kind: str, shape: list[int], data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), dtype=kind).reshape(shape)
+
+
 def sum_arrays(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
-               combine=np.add) -> np.ndarray | None:
+               combine=np.add, finish: Callable[[np.ndarray], np.ndarray] | None = None) -> np.ndarray | None:
     """Run ``count`` on every partition and combine the arrays it returns.
 
-    All arrays have the same fixed size, whatever the input. They are
-    combined on the executors in levels, so the caller receives few of them.
-    None if there are no partitions.
+    All arrays have the same fixed size, whatever the input. They are combined
+    on the executors in two levels; the caller receives one array, to which
+    ``finish`` was applied there. None if there are no partitions.
     """
+    schema = pa.schema([("kind", pa.string()), ("shape", pa.list_(pa.int64())), ("data", pa.binary())])
+
     def pack(batches):
-        found = count(batches)
-        yield pa.RecordBatch.from_pydict(
-            {"kind": [found.dtype.str], "shape": [list(found.shape)],
-             "data": [zlib.compress(found.tobytes(), 1)]},
-            schema=pa.schema([("kind", pa.string()), ("shape", pa.list_(pa.int64())), ("data", pa.binary())]))
-
-    def unpack(row):
-        return np.frombuffer(zlib.decompress(row["data"]), dtype=row["kind"]).reshape(row["shape"])
-
-    packed = map_batches(df, pack, "kind string, shape array<long>, data binary").rdd
-    if packed.getNumPartitions() == 0:
-        return None
-    return packed.map(unpack).treeReduce(combine, depth=2)
+        yield pa.RecordBatch.from_pydict(_packed(count(batches)), schema=schema)
+
+    def merge(last: bool):
+        def run(rows: pa.Table) -> pa.Table:
+            total = reduce(combine, (_unpacked(*(value.as_py() for value in row))
+                                     for row in zip(*(rows[name] for name in schema.names))))
+            return pa.Table.from_pydict(_packed(finish(total) if last and finish else total), schema=schema)
+        return run
+
+    layout = "kind string, shape array<long>, data binary"
+    parts = map_batches(df, pack, layout)
+    level = max(int(df.rdd.getNumPartitions() ** 0.5), 1)
+    parts = (parts.withColumn("slot", F.pmod(F.spark_partition_id(), F.lit(level)))
+             .groupBy("slot").applyInArrow(merge(False), layout)
+             .withColumn("slot", F.lit(0)).groupBy("slot").applyInArrow(merge(True), layout))
+    found = parts.first()
+    return None if found is None else _unpacked(*found)
 
 
 def key_filter(df: DataFrame, column: str) -> np.ndarray:

@@ -37,6 +37,11 @@ def _frequencies(size: int):
     return count
 
 
+def _grades(counts: np.ndarray) -> np.ndarray:
+    """Frequencies in steps of a quarter of a doubling."""
+    return (4 * np.log2(counts + 1)).astype(np.uint8)
+
+
 def _sets(batch, size: int):
     """Id and sorted distinct shingles of each document of a batch."""
     ids, texts = batch.column(0).to_pylist(), as_bytes(batch.column(1))
@@ -129,10 +134,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counts = sum_arrays(docs.select("text"), _frequencies(words))
-    if counts is None:
-        counts = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
-    grade = spark.sparkContext.broadcast((4 * np.log2(counts + 1)).astype(np.uint8))
+    grade = sum_arrays(docs.select("text"), _frequencies(words), finish=_grades)
+    if grade is None:
+        grade = np.zeros(1 << FREQUENCY_BITS, dtype=np.uint8)
+    grade = spark.sparkContext.broadcast(grade)
     found = store(map_batches(
         docs, _summaries(words, percent, grade),
         "doc_id long, n_shingles long, digest binary, prefix_digest binary, prefix array<long>"))
