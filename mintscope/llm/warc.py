@@ -54,18 +54,21 @@ def _record(row: dict, date: str) -> bytes:
 
 
 def mark_revisits(pages: DataFrame, least: int = 0) -> DataFrame:
-    """``page_id``, ``url``, ``payload`` and ``refers_to`` for every page.
+    """The rows that ``write_archive`` takes: every page with its ``payload``, and a
+    note with ``refers_to`` for each one that repeats another.
 
     Of pages with equal payloads of at least ``least`` bytes, the one with the
     largest ``page_id`` is stored whole and the others refer to it. Rows that
-    repeat a ``page_id`` with the same payload are all stored whole.
+    repeat a ``page_id`` with the same payload are all stored whole. Repeats are
+    found by digest alone, so payloads move only once, when they are written.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url",
                          F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    pages = pages.withColumn("same", F.sha2("payload", 256))
-    last = pages.groupBy("same").agg(F.max("page_id").alias("last"))
-    refers = F.when((F.length("payload") >= least) & (F.col("last") != F.col("page_id")), F.col("last"))
-    return pages.join(last, "same").select("page_id", "url", "payload", refers.alias("refers_to"))
+    pages = pages.withColumn("same", F.unhex(F.sha2("payload", 256)))
+    named = pages.where((F.length("payload") >= least) & F.col("page_id").isNotNull()).select("page_id", "same")
+    last = named.groupBy("same").agg(F.max("page_id").alias("refers_to"))
+    notes = named.join(last, "same").where("refers_to <> page_id").distinct()
+    return pages.withColumn("refers_to", F.lit(None).cast("long")).unionByName(notes, allowMissingColumns=True)
 
 
 def write_archive(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES, date: str = DATE) -> DataFrame:
@@ -73,10 +76,13 @@ def write_archive(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     executors share, and return the manifest: ``shard``, ``name``, ``records``,
     ``bytes`` and ``sha256`` of every file. ``folder`` must be new."""
     spark = records.sparkSession
-    size = records.agg(F.sum(F.length("payload") + 500)).first()[0] or 0
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
-    drawn = sorted(r[0] for r in records.where("page_id is not null").select("page_id").orderBy(
-        F.xxhash64("page_id"), "page_id").limit(BOUND_SAMPLE).collect())
+    pages = records.where("payload is not null")
+    rows, size = pages.agg(F.count("*"), F.sum(F.length("payload") + 500)).first()
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(size or 0) // SHARD_BYTES))
+    # About BOUND_SAMPLE ids, chosen by their hash, tell where to cut.
+    drawn = sorted(r[0] for r in pages.where(
+        F.col("page_id").isNotNull() & (F.pmod(F.xxhash64("page_id"), F.lit(max(rows // BOUND_SAMPLE, 1))) == 0))
+        .select("page_id").collect())
     bounds = sorted({drawn[len(drawn) * i // shards] for i in range(1, shards)}) if drawn else []
 
     def deal(batches):
@@ -95,8 +101,15 @@ def write_archive(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
             done.append((out[1], out[2], f"part-{out[1]:05d}-{number[out[1]]:05d}.warc.gz", *out[3:5], out[5].hexdigest()))
             number[out[1]] += 1
 
+        page, notes = None, {}
         for batch in batches:
             for row in batch.to_pylist():
+                if row["page_id"] != page:
+                    page, notes = row["page_id"], {}
+                if row["payload"] is None:  # notes stand before their page
+                    notes[row["same"]] = row["refers_to"]
+                    continue
+                row["refers_to"] = notes.get(row["same"])
                 if out and (out[1] != row["shard"] or out[4] >= file_bytes):
                     close()
                     out = None
@@ -126,9 +139,10 @@ def write_archive(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
                     store_.move(f"{base}/{old}", f"{base}/{new}")
             yield batch.drop_columns(["temporary"])
 
-    dealt = map_batches(records, deal, "page_id long, url string, payload binary, refers_to long, shard int")
+    dealt = map_batches(records, deal, "page_id long, url string, payload binary, same binary, refers_to long, shard int")
     written = store(map_batches(
-        dealt.repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "url", "payload"), write,
+        dealt.repartition(shards, "shard").sortWithinPartitions(
+            "shard", "page_id", F.col("payload").isNotNull(), "url", "payload"), write,
         "shard int, temporary string, name string, records long, bytes long, sha256 string"))
     map_batches(written, rename, "shard int, name string, records long, bytes long, sha256 string").write.parquet(
         f"{folder}/manifest")
