@@ -1,26 +1,27 @@
 """Order MinHash fingerprints of texts, which reflect edit distance.
 
 A text's elements are its runs of three words, numbered by occurrence. Each part
-of the fingerprint takes the two elements that are smallest under a hash function
-of its own, puts them in the order in which the text has them, and hashes the
-pair. Two texts thus agree in a part only if they share both elements in the same
-order, so moved passages lower the likeness as much as changed ones.
-
-All of it is Spark SQL; texts never leave the JVM.
+of the fingerprint ranks all elements by a hash function of its own and takes the
+first and the last, which are its minima in one order and in the reverse. It puts
+them in the order in which the text has them, and hashes the pair. Two texts thus
+agree in a part only if they share both elements in the same order, so moved
+passages lower the likeness as much as changed ones.
+
+All of it is Spark SQL; texts never leave the JVM. The ranks are aggregated over
+one row for each element, in compiled code and without a shuffle of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN_WORDS = 3
 PARTS = 64
+AT_ONCE = 16  # more parts in one row make a method too long for Java to compile
 PLACE_BITS = 24
-HASH_BITS = 64 - PLACE_BITS
-BLOCK_ROWS = 1000
 
 
 def _held(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -32,41 +33,71 @@ def _held(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode_outer(F.array(value)).alias(name))
 
 
-def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """``df`` with the fingerprint of column ``text`` as ``name``, an array of
-    ``PARTS`` longs.
-
-    A run begins at every word and holds up to three words; words are what
-    stands between blanks. Every part chooses from all runs of the text. Equal
-    texts have equal fingerprints, and a null text has that of an empty one.
-    """
-    df = _held(df, "_words", F.split(F.coalesce(text, F.lit("")), " "))
-    # Sorted by hash, equal runs follow each other in the order of their places.
-    df = _held(df, "_runs", F.sort_array(F.transform("_words", lambda w, i: F.shiftleft(F.shiftright(F.xxhash64(
-        w, *(F.get("_words", i + k) for k in range(1, RUN_WORDS))), PLACE_BITS), PLACE_BITS).bitwiseOR(i.cast("long")))))
-    df = _held(df, "_starts", F.filter(F.sequence(F.lit(0), F.size("_runs") - 1), lambda i: ~F.shiftright(
-        F.get("_runs", i), PLACE_BITS).eqNullSafe(F.shiftright(F.get("_runs", i - 1), PLACE_BITS))))
-    # The n-th occurrence of a run is an element of its own. Its place and its
-    # hash share one long, by which the elements return to the text's order.
-    df = _held(df, "_elements", F.sort_array(F.flatten(F.transform("_starts", lambda start, k: F.transform(
-        F.slice("_runs", start + 1, F.coalesce(F.get("_starts", k + 1), F.size("_runs")) - start),
-        lambda run, n: F.shiftleft(run, HASH_BITS).bitwiseOR(
-            F.shiftrightunsigned(F.xxhash64(F.shiftright(run, PLACE_BITS), n), PLACE_BITS)))))))
-    df = _held(df, "_hashes", F.transform("_elements", lambda e: e.bitwiseAND((1 << HASH_BITS) - 1)))
+def _marked(number: Column, place: Column) -> Column:
+    """``number`` with its last bits replaced by a place in the text."""
+    return number.bitwiseAND(-(1 << PLACE_BITS)).bitwiseOR(place)
 
-    def part(number: Column) -> Column:
-        return _let(F.transform("_hashes", lambda e: F.xxhash64(e, number)), lambda ranks: _let(
-            F.array_min(ranks), lambda a: _let(
-                F.array_min(F.array_remove(ranks, a)), lambda b: F.when(
-                    F.array_position(ranks, a) > F.array_position(ranks, b), F.xxhash64(b, a)).otherwise(F.xxhash64(a, b)))))
 
-    df = df.withColumn(name, F.transform(F.sequence(F.lit(1), F.lit(PARTS)), part))
-    return df.drop("_words", "_runs", "_starts", "_elements", "_hashes")
+def _place(marked: Column) -> Column:
+    return marked.bitwiseAND((1 << PLACE_BITS) - 1)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` calculated once, within a lambda function."""
-    return F.get(F.transform(F.array(value), use), 0)
+def _elements(df: DataFrame, text: str) -> DataFrame:
+    """``df`` with the column ``_elements`` in place of ``text``: the hash of every
+    run and of its number among equal ones, marked with its place."""
+    value = F.coalesce(text, F.lit(""))
+    df = _held(df, "_words", F.split(value, F.when(F.instr(value, " ") > 0, " ").otherwise(""))).drop(text)
+    # Sorted by hash, equal runs follow each other in the order of their places.
+    df = _held(df, "_runs", F.sort_array(F.transform("_words", lambda w, i: _marked(
+        F.xxhash64(w, *(F.get("_words", i + k) for k in range(1, RUN_WORDS))), i.cast("long"))))).drop("_words")
+
+    def repeats(runs: str) -> Callable[[Column, Column], Column]:
+        return lambda run, i: F.shiftright(run, PLACE_BITS).eqNullSafe(F.shiftright(F.get(runs, i - 1), PLACE_BITS))
+
+    # The first of equal runs stands for itself. The few others are numbered.
+    df = _held(df, "_again", F.filter("_runs", repeats("_runs")))
+    df = _held(df, "_starts", F.filter(F.transform("_again", lambda run, i: F.when(~repeats("_again")(run, i), i)),
+                                       lambda i: i.isNotNull()))
+    numbered = F.flatten(F.transform("_starts", lambda start, k: F.transform(
+        F.slice("_again", start + 1, F.coalesce(F.get("_starts", k + 1), F.size("_again")) - start),
+        lambda run, n: _marked(F.xxhash64(F.shiftright(run, PLACE_BITS), n), _place(run)))))
+    single = F.filter("_runs", lambda run, i: ~repeats("_runs")(run, i))
+    return _held(df, "_elements", F.when(F.size("_again") == 0, F.col("_runs")).otherwise(F.concat(single, numbered))).drop(
+        "_runs", "_again", "_starts")
+
+
+def fingerprints(df: DataFrame, key: list[str], texts: dict[str, str]) -> DataFrame:
+    """The fingerprint, an array of ``PARTS`` longs, of several texts in each row.
+
+    ``texts`` maps a column to the name of its fingerprint. Returns these and the
+    columns ``key``, which tell rows apart; rows that agree in them must be equal.
+
+    A run begins at every word and holds up to three words; words are what stands
+    between blanks. In a text without blanks every sign counts as a word. Every
+    part chooses from all runs of the text. Equal texts have equal fingerprints,
+    and a null text has that of an empty one.
+    """
+    rows = df.select(*key, F.posexplode(F.array(*texts)).alias("_text", "_value"))
+    first, last = [f"_first{k}" for k in range(AT_ONCE)], [f"_last{k}" for k in range(AT_ONCE)]
+    turns = F.explode(F.sequence(F.lit(0), F.lit(PARTS - AT_ONCE), F.lit(AT_ONCE))).alias("_turn")
+    element = F.col("_element")
+    ranks = (_elements(rows, "_value").select(*key, "_text", turns, "_elements")
+             .select(*key, "_text", "_turn", F.explode("_elements").alias("_element"))
+             .select(*key, "_text", "_turn", *[
+                 _marked(F.xxhash64(F.shiftright(element, PLACE_BITS), F.col("_turn") + k), _place(element)).alias(name)
+                 for k, name in enumerate(first)]))
+    ends = ranks.groupBy(*key, "_text", "_turn").agg(*[F.min(a).alias(a) for a in first],
+                                                     *[F.max(a).alias(b) for a, b in zip(first, last)])
+
+    def part(a: Column, b: Column) -> Column:
+        x, y = F.shiftright(a, PLACE_BITS), F.shiftright(b, PLACE_BITS)
+        return F.when(_place(a) > _place(b), F.xxhash64(y, x)).otherwise(F.xxhash64(x, y))
+
+    parts = ends.select(*key, "_text", F.struct("_turn", F.array(*[part(F.col(a), F.col(b)) for a, b in zip(first, last)])
+                                                .alias("parts")).alias("_some"))
+    return parts.groupBy(*key).agg(*[
+        F.flatten(F.sort_array(F.collect_list(F.when(F.col("_text") == i, F.col("_some"))))["parts"]).alias(name)
+        for i, name in enumerate(texts.values())])
 
 
 def likeness(a: str, b: str) -> Column:
@@ -77,56 +108,3 @@ def likeness(a: str, b: str) -> Column:
 def as_text(fingerprint: str) -> Column:
     """A fingerprint in hexadecimal, 16 digits a part."""
     return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 16, "0")), ""))
-
-
-def with_next(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of ``docs`` with ``text`` and fingerprint of the
-    document that follows by descending id; the first follows the last.
-
-    Ids are cut into blocks of about ``BLOCK_ROWS`` rows that are sorted each for
-    itself; a copy of the next block's first row closes each block. Rows with
-    the same id follow each other by descending text, nulls come last.
-    """
-    low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, high = low or 0, high or 0
-    width = max(1, (high - low + 1) * BLOCK_ROWS // max(rows, 1))
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                       F.coalesce("doc_id", F.lit(low - 1)).alias("_key"))
-    docs = docs.withColumn("_block", F.floor((F.lit(high) - F.col("_key")) / width).cast("long"))
-    first = docs.groupBy("_block").agg(F.max(F.struct("_key", "text")).alias("_first"))
-    order = Window.orderBy("_block")  # one short row for each block
-    blocks = docs.select("_block").distinct().select(
-        "_block", F.coalesce(F.lag("_block").over(order), F.max("_block").over(Window.partitionBy())).alias("_before"))
-    closing = first.join(blocks, "_block").select(
-        F.lit(None).cast("long").alias("doc_id"), F.col("_first.text").alias("text"), F.col("_first._key").alias("_key"),
-        F.col("_before").alias("_block"), F.lit(1).alias("_closing"))
-    both = with_fingerprint(docs.withColumn("_closing", F.lit(0)).unionByName(closing), "text", "print")
-    within = Window.partitionBy("_block").orderBy("_closing", F.desc("_key"), F.desc("text"))
-    return (both.withColumn("next_text", F.lead("text").over(within))
-            .withColumn("next_print", F.lead("print").over(within))
-            .where("_closing = 0").drop("_closing", "_key", "_block"))
-
-
-def compare_edited(docs: DataFrame) -> DataFrame:
-    """Fingerprint every text and an edited copy of it, whose second half is
-    replaced by the beginning of the next document.
-
-    Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint``, and the likeness of the fingerprint to the edited
-    text's (``near_edited``) and the next document's (``near_next``). A null
-    text counts as empty; a document that is alone follows itself.
-    """
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = with_next(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), "print", likeness("print", "next_print").alias("near_next"),
-        F.concat(F.substring("text", F.lit(1), F.length("text") - half),
-                 F.substring("next_text", F.lit(1), half)).alias("edited"))
-    return with_fingerprint(edited, "edited", "edited_print").select(
-        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        as_text("print").alias("fingerprint"), as_text("edited_print").alias("edited_fingerprint"),
-        likeness("print", "edited_print").alias("near_edited"), "near_next")
-
-
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of every document and of its edited copy."""
-    return compare_edited(spark.read.parquet(f"{root}/documents.parquet"))

@@ -89,7 +89,7 @@ def test_one_of_each_group_stays_and_rows_without_id_too(spark):
 
 @pytest.mark.parametrize("operator", [
     lambda d: near_copies.near_copies(d), lambda d: repeats.remove_repeats(d), lambda d: bpe.digests(d, bpe.default_vocabulary()),
-    lambda d: language.identify(d, language.train(d)), lambda d: fingerprints.compare_edited(d),
+    lambda d: language.identify(d, language.train(d)), lambda d: fingerprints.fingerprints(d, ["doc_id"], {"text": "p"}),
     lambda d: personal_data.find(d, personal_data.fit(d)),
     lambda d: contamination.contaminated(d, d.withColumnRenamed("doc_id", "item_id"))])
 def test_empty_tables_give_empty_results(spark, operator):
@@ -195,16 +195,33 @@ def test_documents_that_quote_items_are_found(spark):
     assert sorted(r[0] for r in contamination.drop_contaminated(docs, bench).collect()) == [2, 3, 4, 5]
 
 
-def test_fingerprints_of_texts_and_their_edited_copies(spark):
-    texts = [" ".join(prose(k, 200)) for k in range(12)] + [None, "", "x", " ".join(prose(3, 200))]
-    got = {r.doc_id: r for r in fingerprints.compare_edited(docs_of(spark, texts)).collect()}
-    for i, text in enumerate(texts):
-        text, following = text or "", texts[i - 1] or ""
-        edited = text[:len(text) - len(text) // 2] + following[:len(text) // 2]
-        assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert got[i].n_chars == len(text) and 0 <= got[i].near_edited <= 1
-    assert got[3].fingerprint == got[15].fingerprint != got[4].fingerprint
-    assert all(got[i].near_edited > got[i].near_next for i in range(1, 12))
+def elements_of(text: str) -> list[tuple]:
+    """Runs of three words, each with its number among equal ones."""
+    words, seen, out = text.split(" ") if " " in text else list(text) or [""], {}, []
+    for i in range(len(words)):
+        run = tuple(words[i:i + 3])
+        seen[run] = seen.get(run, -1) + 1
+        out.append((run, seen[run]))
+    return out
+
+
+def test_likeness_is_that_of_the_pairs_two_texts_share_in_order(spark):
+    base, draw = prose(1, 300), random.Random(3)
+    pairs = [(" ".join(base), " ".join(base)), (None, ""), ("x", "x"), ("x", "y"), ("a a a a b", "a a a a b a"),
+             (" ".join(base), " ".join(base[150:] + base[:150])), ("日本語の文です" * 9, "日本語の文です" * 8 + "終わり。"),
+             *((" ".join(base), " ".join(base[:300 - k] + prose(k, k))) for k in (10, 40, 100, 299))]
+    df = spark.createDataFrame([(k, *pair) for k, pair in enumerate(pairs)], "k int, a string, b string")
+    found = fingerprints.fingerprints(df, ["k"], {"a": "p", "b": "q"})
+    got = {r[0]: r[1] for r in found.select("k", fingerprints.likeness("p", "q")).collect()}
+    for k, (a, b) in enumerate(pairs):
+        a, b = elements_of(a or ""), elements_of(b or "")
+        both, hits = sorted(set(a) | set(b)), 0
+        for _ in range(2000):  # the first and last of all elements in a random order
+            ends = draw.sample(both, 2) if len(both) > 1 else both
+            hits += (all(x in a and x in b for x in ends)
+                     and sorted(ends, key=a.index) == sorted(ends, key=b.index))
+        assert abs(got[k] - hits / 2000) < 0.22, k
+    assert got[0] == got[1] == got[2] == 1 and got[3] == 0
 
 
 def test_few_changes_in_long_texts_lower_the_likeness(spark):
@@ -215,8 +232,9 @@ def test_few_changes_in_long_texts_lower_the_likeness(spark):
         for k in random.Random(seed).sample(range(len(text)), 8):
             edited[k] = "changed"
         pairs.append((" ".join(text), " ".join(edited)))
-    df = fingerprints.with_fingerprint(spark.createDataFrame(pairs, "a string, b string"), "a", "p")
-    found = [r[0] for r in fingerprints.with_fingerprint(df, "b", "q").select(fingerprints.likeness("p", "q")).collect()]
+    df = spark.createDataFrame([(k, *pair) for k, pair in enumerate(pairs)], "k int, a string, b string")
+    prints = fingerprints.fingerprints(df, ["k"], {"a": "p", "b": "q"})
+    found = [r[0] for r in prints.select(fingerprints.likeness("p", "q")).collect()]
     assert sum(x == 1 for x in found) < 10 and min(found) > 0.8
 
 
