@@ -31,17 +31,18 @@ NONE = 1 << BUCKET_BITS
 _letters: list[np.ndarray] = []
 
 
-def _letter_table() -> np.ndarray:
+def _letter_tables() -> list[np.ndarray]:
     """For each code point its lower case, or a space if it is no letter or
-    combining mark."""
+    combining mark; and whether it is a letter."""
     if not _letters:
-        folded = np.full(0x110000, _SPACE, dtype=np.uint32)
+        folded, letter = np.full(0x110000, _SPACE, dtype=np.uint32), np.zeros(0x110000, dtype=bool)
         for code in range(0x110000):
-            if unicodedata.category(char := chr(code))[0] in "LM":
+            if (kind := unicodedata.category(char := chr(code))[0]) in "LM":
                 lower = char.lower()
                 folded[code] = ord(lower) if len(lower) == 1 else code
-        _letters.append(folded)
-    return _letters[0]
+                letter[code] = kind == "L"
+        _letters.extend([folded, letter])
+    return _letters
 
 
 def _blocks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -58,7 +59,7 @@ def _blocks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, n
         if held < BLOCK_CHARS and high < len(parts):
             continue
         joined = " ".join(part for _, part in parts[low:high])
-        codes = _letter_table()[np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32)]
+        codes = _letter_tables()[0][np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32)]
         start = np.cumsum([0, *(len(part) + 1 for _, part in parts[low:high - 1])])
         keep = codes != _SPACE
         keep[:-1] |= keep[1:]
@@ -72,7 +73,7 @@ def _grams(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np
     text's begin, its index and its number of letters. N-grams that would run
     into the next text are in the bucket ``NONE``."""
     for codes, start, owner in _blocks(texts):
-        letters = np.add.reduceat(codes != _SPACE, start, dtype=np.int64)
+        letters = np.add.reduceat(_letter_tables()[1][codes], start, dtype=np.int64)
         sums = np.zeros(len(codes), dtype=np.uint32)
         for n in range(1, max(ORDERS) + 1):
             width = len(codes) - n + 1
@@ -157,15 +158,16 @@ def train(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log(texts / texts.sum()), weights)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) for every text.
+def identify(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), or as ``names`` calls them,
+    for every text.
 
     Only ``text`` is looked at. A text that is null, empty or without letters
     gets ``und`` and 0, as does every text if the model has learned no
     language. Columns that already have these names are replaced.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(*names)
     place = docs.columns.index("text")
 
     def predict(batches):
@@ -173,9 +175,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             found = held.value.predict(batch.column(place).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()),
-                 pa.array([f[1] for f in found], pa.float64())], [*batch.schema.names, "lang_pred", "score"])
+                 pa.array([f[1] for f in found], pa.float64())], [*batch.schema.names, *names])
 
-    schema = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    schema = docs.select("*", F.lit("").alias(names[0]), F.lit(0.0).alias(names[1])).schema
     for field in schema:
         field.nullable = True
     return map_batches(docs, predict, schema)
@@ -185,8 +187,8 @@ def keep_recognised(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """``docs`` without the texts whose language cannot be told: those without
     letters, and those whose best language scores below ``least``. The model
     learns from the texts with a ``lang``."""
-    return identify(docs, train(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(
-        *docs.columns)
+    found = identify(docs, train(docs), ("_language", "_probability"))
+    return found.where((F.col("_language") != UNKNOWN) & (F.col("_probability") >= least)).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

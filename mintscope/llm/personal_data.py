@@ -2,14 +2,16 @@
 
 Strict formats give the certain finds. Loose patterns propose further spans, which
 may overlap; boosted trees score each by its form and its surroundings, and those
-above the threshold of their kind are added. The trees learn from the certain
-finds of a bounded sample, and each threshold is set on documents held out from
-the fit.
+above the threshold of their kind are added. The trees learn from a bounded sample
+of texts in which the certain finds are written the way people also write them
+(``name (at) host``, ``10, 0, 0, 1``), which no strict format covers. Each threshold
+is set on documents held out from the fit.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from dataclasses import dataclass
 
@@ -28,11 +30,11 @@ PRECISION = 0.99
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOOSE = {
-    "email": re.compile(r"[\w.%+-]+ ?(?:@|\(at\)|\[at\]) ?[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]+)+"),
+    "email": re.compile(r"(?<![\w.%+-])[\w.%+-]++ ?(?:@|\(at\)|\[at\]) ?[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]+)+"),
     "ip": re.compile(r"\b[0-9]{1,3}(?:[.,] ?[0-9]{1,3}){3}\b"),
     "card": re.compile(r"\b[0-9]{4}(?:[ .-]?[0-9]{3,6}){2,4}\b"),
     "phone": re.compile(r"\+?\(?[0-9]{1,5}\)?(?:[ ./-]{1,2}\(?[0-9]{2,5}\)?){2,5}"),
@@ -46,6 +48,12 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def _octet(digits: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or len(digits) == 3 and digits <= "255"
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -63,7 +71,7 @@ def certain(text: str) -> list[tuple[int, int, int]]:
             done = domain.end()
             out.append((0, start, done))
         at = text.find("@", max(done, at + 1))
-    out += [(1, *m.span()) for m in _IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+    out += [(1, *m.span()) for m in _IP.finditer(text) if all(map(_octet, m[0].split(".")))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(d := _digits(m[0])) <= 19 and _luhn(d):
             out.append((2, *m.span()))
@@ -76,6 +84,31 @@ def proposed(text: str) -> list[tuple[int, int, int]]:
     return [(k, *m.span()) for k, kind in enumerate(KINDS) for m in _LOOSE[kind].finditer(text)]
 
 
+def loosened(text: str, known: list[tuple[int, int, int]], seed: int) -> tuple[str, list[tuple[int, int, int]]]:
+    """``text`` with the certain finds ``known`` written in looser forms, and where
+    these stand. ``seed`` chooses the forms."""
+    draw, parts, spans, at, length = random.Random(seed), [], [], 0, 0
+    for kind, start, end in sorted(known, key=lambda k: k[1:]):
+        if start < at:  # within the one before
+            continue
+        span = text[start:end]
+        if KINDS[kind] == "email":
+            name, _, host = span.partition("@")
+            dot = draw.choice([".", "(dot)", " [dot] "])
+            new = name + draw.choice([" @ ", "(at)", " (at) ", " [at] "]) + host.replace(".", dot)
+        elif KINDS[kind] == "ip":
+            new = span.replace(".", draw.choice([",", ", ", ". "]))
+        elif KINDS[kind] == "card":
+            new = re.sub("(....)(?=.)", r"\1.", _digits(span))
+        else:
+            new = re.sub("[^0-9]+", draw.choice([" ", "/", "-", " - "]), span.lstrip("+"))
+        parts += [text[at:start], new]
+        length += start - at
+        spans.append((kind, length, length + len(new)))
+        length, at = length + len(new), end
+    return "".join([*parts, text[at:]]), spans
+
+
 def features(text: str, kind: int, start: int, end: int) -> list[float]:
     """Form and surroundings of a proposed span."""
     span, before, after = text[start:end], text[max(start - 30, 0):start], text[end:end + 30]
@@ -83,7 +116,7 @@ def features(text: str, kind: int, start: int, end: int) -> list[float]:
     groups = re.findall("[0-9]+", span)
     return [kind, len(span), len(digits), len(groups), max(map(len, groups), default=0), span.count("."),
             span.startswith("+"), "(" in span, "@" in span, bool(digits) and _luhn(digits),
-            all(int(g) <= 255 for g in groups), len(_digits(before)), len(_digits(after)),
+            all(map(_octet, groups)), len(_digits(before)), len(_digits(after)),
             before[-1:].isalnum(), after[:1].isalnum(), _HINTS.search(before) is not None]
 
 
@@ -100,38 +133,43 @@ class SpanModel:
         overlaps another or a certain one."""
         if self.trees is None:
             return []
-        taken = [(s, e) for _, s, e in known]
-        free = [p for p in proposed(text) if all(p[2] <= s or p[1] >= e for s, e in taken)]
+        taken = bytearray(len(text))
+        for _, start, end in known:
+            taken[start:end] = b"\1" * (end - start)
+        free = [p for p in proposed(text) if taken.find(1, *p[1:]) < 0]
         if not free:
             return []
         out = []
-        for score, span in sorted(zip(self.trees.score(np.array([features(text, *p) for p in free], float)), free),
-                                  key=lambda x: (-x[0], x[1])):
-            if score >= self.least[span[0]] and all(span[2] <= s or span[1] >= e for s, e in taken):
-                out.append(span)
-                taken.append(span[1:])
+        for score, (kind, start, end) in sorted(zip(self.trees.score(np.array([features(text, *p) for p in free], float)),
+                                                    free), key=lambda x: (-x[0], x[1])):
+            if score >= self.least[kind] and taken.find(1, start, end) < 0:
+                out.append((kind, start, end))
+                taken[start:end] = b"\1" * (end - start)
         return out
 
 
 def fit(docs: DataFrame) -> SpanModel:
     """Learn from the ``SAMPLE_DOCS`` documents whose ids have the smallest
-    hashes, and from ``SAMPLE_SPANS`` of their proposed spans at most. A span
-    that covers a certain find is a positive example."""
+    hashes, and from ``SAMPLE_SPANS`` of their proposed spans at most, also those
+    with the smallest hashes. The certain finds are ``loosened`` first; a span that
+    overlaps one is a positive example."""
     def examples(batches):
         for batch in batches:
             rows, wanted, part = [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                known = certain(text or "")
-                for kind, start, end in proposed(text or ""):
+                seed = hashlib.md5(str(key).encode()).digest()
+                text, known = loosened(text or "", certain(text or ""), seed[1])
+                for kind, start, end in proposed(text):
                     rows.append([float(x) for x in features(text, kind, start, end)])
                     wanted.append(any(k == kind and s < end and e > start for k, s, e in known))
-                    part.append(hashlib.md5(str(key).encode()).digest()[0] % 2)
+                    part.append(seed[0] % 2)
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(wanted, pa.bool_()),
                                               pa.array(part, pa.int32())], ["row", "wanted", "part"])
 
     drawn = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
     sample = docs.join(F.broadcast(drawn.distinct()), "doc_id").select("doc_id", "text")
-    found = map_batches(sample, examples, "row array<double>, wanted boolean, part int").limit(SAMPLE_SPANS).collect()
+    found = map_batches(sample, examples, "row array<double>, wanted boolean, part int").orderBy(
+        F.xxhash64("row", "part"), "wanted").limit(SAMPLE_SPANS).collect()
     rows = np.array([r["row"] for r in found], dtype=float)
     wanted, held = np.array([r["wanted"] for r in found], float), np.array([r["part"] == 1 for r in found], bool)
     if len(found) == 0 or len(set(wanted[~held])) < 2:
