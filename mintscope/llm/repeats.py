@@ -7,8 +7,9 @@ what extending every match word by word in both directions would find.
 Few runs have to be compared. The smallest hash among the shorter word sequences
 within a run is its fingerprint, so equal runs have equal fingerprints, and only
 runs with a fingerprint that occurs more than once can be repeated. Neighbouring
-runs mostly share their fingerprint and form a stretch. Stretches with the same
-words are compared once, and only different ones run by run.
+runs mostly share their fingerprint and form a stretch. The places of stretches
+are joined by their words first. Only where different stretches share a fingerprint,
+the texts are read again and the stretches compared run by run, equal ones once.
 """
 
 from __future__ import annotations
@@ -81,7 +82,8 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     repeated = selected.groupBy("fingerprint").agg(F.sum("n").alias("n")).where("n > 1")
     repeated = docs.sparkSession.sparkContext.broadcast(key_filter(repeated, "fingerprint"))
 
-    def around(batches):
+    def held(batches):
+        """Stretches whose fingerprint may be repeated, chunk by chunk."""
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(), as_bytes(batch.column(1))
             for first, last in chunks(texts):
@@ -89,30 +91,45 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
                 text, low, high, fingerprint = _stretches(words, least)
                 keep = may_hold(repeated.value, fingerprint.view(np.int64))
                 text, low, high = text[keep], low[keep], high[keep]
-                begin = np.append(0, np.cumsum(high - low))
-                run = np.arange(begin[-1]) + np.repeat(low - begin[:-1], high - low)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[first:last][text]), pa.array(low - words.first[text]),
-                     pa.array(fingerprint[keep].view(np.int64)),
-                     pa.array(run_hashes(words.hashes, low, high + least - 1).view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(begin, pa.int32()),
-                                              pa.array(run_hashes(words.hashes, run, run + least).view(np.int64)))],
-                    ["doc_id", "place", "fingerprint", "content", "runs"])
-
-    stretches = store(map_batches(
-        docs, around, "doc_id long, place long, fingerprint long, content long, runs array<long>"))
+                content = run_hashes(words.hashes, low, high + least - 1).view(np.int64)
+                yield words, ids[first:last][text], low - words.first[text], low, high, fingerprint[keep], content
+
+    def places(batches):
+        for _, doc, place, low, high, fingerprint, content in held(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc), pa.array(place), pa.array(fingerprint.view(np.int64)), pa.array(content),
+                 pa.array(high - low)], ["doc_id", "place", "fingerprint", "content", "runs"])
+
+    stretches = store(map_batches(docs, places, "doc_id long, place long, fingerprint long, content long, runs long"))
     contents = store(stretches.groupBy("content").agg(
         F.min(F.struct("doc_id", "place")).alias("own"), F.count("*").alias("n"),
         F.first("fingerprint").alias("fingerprint"), F.first("runs").alias("runs")))
     # Runs can only occur in other stretches with the same fingerprint.
     varied = contents.groupBy("fingerprint").count().where("count > 1")
-    same = (contents.where("n > 1").select("content", "own", "fingerprint", (F.size("runs") - 1).alias("high"))
+    same = (contents.where("n > 1").select("content", "own", "fingerprint", (F.col("runs") - 1).alias("high"))
             .join(varied, "fingerprint", "left_anti")
             .select("content", F.col("own.doc_id").alias("source"), F.col("own.place").alias("source_place"),
                     F.lit(0).alias("low"), "high"))
-    runs = (contents.join(varied, "fingerprint", "left_semi")
-            .select("content", "own", F.posexplode("runs").alias("i", "run")))
-    first = runs.groupBy("run").agg(F.min(F.struct("own.doc_id", (F.col("own.place") + F.col("i")).alias("place"))).alias("at"))
+    compared = store(contents.join(varied, "fingerprint", "left_semi").select("content", F.col("own.doc_id").alias("doc_id")))
+    wanted = docs.sparkSession.sparkContext.broadcast(
+        (key_filter(compared, "content"), key_filter(compared, "doc_id")))
+
+    def single(batches):
+        """Runs of the stretches to compare, from the documents that have them
+        first. Further copies may slip through; they change nothing."""
+        for words, doc, place, low, high, _, content in held(batches):
+            keep = may_hold(wanted.value[0], content) & may_hold(wanted.value[1], doc)
+            doc, place, low, high, content = doc[keep], place[keep], low[keep], high[keep], content[keep]
+            begin = np.append(0, np.cumsum(high - low))
+            run = np.arange(begin[-1]) + np.repeat(low - begin[:-1], high - low)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc), pa.array(place), pa.array(content), pa.ListArray.from_arrays(
+                    pa.array(begin, pa.int32()), pa.array(run_hashes(words.hashes, run, run + least).view(np.int64)))],
+                ["doc_id", "place", "content", "runs"])
+
+    runs = (store(map_batches(docs, single, "doc_id long, place long, content long, runs array<long>"))
+            .select("content", "doc_id", "place", F.posexplode("runs").alias("i", "run")))
+    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", (F.col("place") + F.col("i")).alias("place"))).alias("at"))
     # Runs of a stretch that continue each other in the source too are one match.
     matches = (runs.select("content", "i", "run").join(first, "run")
                .groupBy("content", F.col("at.doc_id").alias("source"), (F.col("at.place") - F.col("i")).alias("source_place"))
@@ -124,20 +141,29 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
                     (F.col("place") + F.col("high") + least).alias("end"), "source"))
 
 
-def remove_repeats(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
+def _free(name: str, docs: DataFrame) -> str:
+    """``name`` with as many underscores before it as no column of ``docs`` has."""
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
+
+
+def remove_repeats(docs: DataFrame, least: int = LEAST_WORDS, name: str = "repeats_of") -> DataFrame:
     """``docs`` without the passages of at least ``least`` words that occur
-    earlier, and with ``repeats_of``, the documents that hold them first.
+    earlier, and with ``repeats_of`` (or ``name``), the documents that hold them
+    first.
 
     What remains of a text keeps its form. The first occurrence always stays,
     as do rows without ``doc_id`` and texts without repeats, which have an empty
     ``repeats_of``. A text that only repeats others becomes empty. ``n_chars``,
     if there is one, is brought up to date for changed texts.
     """
-    spans = repeated_passages(docs, least).groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_cut"),
-        F.sort_array(F.collect_set("source")).alias("repeats_of"))
-    joined = docs.drop("repeats_of").join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
-    place, cuts = joined.columns.index("text"), joined.columns.index("_cut")
+    doc, spans_ = _free("_doc", docs), _free("_cut", docs)
+    spans = repeated_passages(docs, least).groupBy(F.col("doc_id").alias(doc)).agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias(spans_),
+        F.sort_array(F.collect_set("source")).alias(name))
+    joined = docs.drop(name).join(spans, F.col("doc_id") == F.col(doc), "left").drop(doc)
+    place, cuts = joined.columns.index("text"), joined.columns.index(spans_)
 
     def cut(batches):
         for batch in batches:
@@ -155,19 +181,20 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
             columns[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
-    changed = F.col("_cut").isNotNull()
+    changed = F.col(spans_).isNotNull()
     done = map_batches(joined, cut, joined.schema)
     if "n_chars" in docs.columns:
         done = done.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType))
                                .otherwise(F.col("n_chars")))
-    return done.drop("_cut").withColumn("repeats_of", F.coalesce("repeats_of", F.array().cast("array<long>")))
+    return done.drop(spans_).withColumn(name, F.coalesce(name, F.array().cast("array<long>")))
 
 
 def drop_repeats(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with repeated passages removed and without the documents of
     which nothing is left."""
-    done = remove_repeats(docs, least)
-    return done.where((F.size("repeats_of") == 0) | (F.col("text") != "")).select(*docs.columns)
+    name = _free("repeats_of", docs)
+    done = remove_repeats(docs, least, name)
+    return done.where((F.size(name) == 0) | (F.col("text") != "")).select(*docs.columns)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

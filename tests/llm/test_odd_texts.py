@@ -7,7 +7,7 @@ import random
 import re
 import time
 
-from mintscope.llm import language, personal_data
+from mintscope.llm import language, personal_data, repeats
 
 SEPARATORS = [" ", ", ", ". ", " - "]
 
@@ -68,3 +68,12 @@ def test_marks_alone_have_no_language_and_own_columns_stay(spark):
     got = {r.doc_id: r.lang_pred for r in language.identify(docs, language.train(docs)).collect()}
     assert got == {1: "en", 2: "de", 3: "und", 4: "und"}
     assert sorted((r.doc_id, r.score) for r in language.keep_recognised(docs).collect()) == [(1, 7), (2, 8)]
+
+
+def test_columns_of_the_caller_outlive_the_removal_of_passages(spark):
+    passage = " ".join(f"word{k}" for k in range(60))
+    rows = [(1, passage + " end", "a", "b", "c"), (2, "start " + passage, "d", "e", "f"), (3, passage, "g", "h", "i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _cut string, repeats_of string, _doc string")
+    kept = repeats.drop_repeats(docs)
+    assert kept.columns == docs.columns
+    assert sorted(tuple(r) for r in kept.collect()) == [rows[0], (2, "start", "d", "e", "f")]
