@@ -9,16 +9,17 @@ import io
 
 import pytest
 
-from mintscope.plans import amm, attestations, market, registry, wash
+from mintscope.operators import funding
+from mintscope.plans import amm, attestations, market, registry, tokens, wash
 from mintscope.sources import Tables
 
 # Jobs that write tables or run streams when called are checked elsewhere.
 JOBS = {
     name: fn
-    for module in (wash, market, registry, amm, attestations)
+    for module in (wash, market, registry, amm, attestations, tokens)
     for name, fn in vars(module).items()
     if callable(fn) and getattr(fn, "__module__", "") == module.__name__
-    and not name.startswith("_") and name != "wash_trades_incremental"
+    and not name.startswith("_") and name not in ("wash_trades_incremental", "wash_trade_history")
     and fn.__code__.co_varnames[:2] == ("spark", "root")
     and fn.__code__.co_argcount - len(fn.__defaults__ or ()) == 2
 }
@@ -27,6 +28,9 @@ JOBS = {
 JOBS |= {
     "market_trades": lambda spark, root: market.enrich_sales(
         Tables(spark, root), market.replayed_catalogs(Tables(spark, root))),
+    "amm_swaps": lambda spark, root: amm.swap_items(Tables(spark, root)),
+    "first_funders": lambda spark, root: funding.first_funders(
+        Tables(spark, root).chain_txs, Tables(spark, root).address_labels),
     "wallet_funders": lambda spark, root: wash.compute_wallet_funders(Tables(spark, root)),
     "wash_trades_lumen": lambda spark, root: wash.wash_trades(spark, root, "lumen"),
     "wash_trades_quartz": lambda spark, root: wash.wash_trades(spark, root, "quartz"),
@@ -52,6 +56,12 @@ def test_window_bound_is_pushed_to_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(block_time), GreaterThanOrEqual(block_time," in text
 
 
+@pytest.mark.parametrize("job", [attestations.contract_calls, attestations.attestation_series])
+def test_the_registry_address_is_pushed_to_the_scan(spark, sf0001, job):
+    lines = [line for line in plan_text(job(spark, sf0001)).splitlines() if "PushedFilters" in line and "recipient" in line]
+    assert lines and all("EqualTo(recipient," in line or "In(recipient," in line for line in lines)
+
+
 def test_scan_reads_only_needed_columns(spark, sf0001):
     text = plan_text(wash.active_wallets(spark, sf0001))
     schema_lines = [line for line in text.splitlines() if "ReadSchema" in line]
