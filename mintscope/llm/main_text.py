@@ -36,7 +36,7 @@ CLEAR_LEAD = 3
 # No task takes many more pages of one host than this share of all pages.
 SLICES = 1000
 
-PAGE, ELEMENT, TEXT = 0, 1, 2
+PAGE, PART, ELEMENT, TEXT = range(4)
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)"""
                   r"""|<[!?/][^>]*(?:>|\Z)""", re.S)
@@ -92,7 +92,8 @@ class Token:
     own: int = 0
     linked: int = 0
     marked: int = 0
-    vector: tuple = ()
+    support: int = 1
+    vector: int = 0
     inner: list = field(default_factory=list)
 
 
@@ -207,8 +208,8 @@ def tokens(elements: list[Element], blocks: list[Block]) -> list[tuple[Token, in
         times[block.key] += 1
     for i in range(len(elements) - 1, -1, -1):
         element = elements[i]
-        token = found.setdefault(element.key, Token(element.key, elements[element.parent].key if i else 0,
-                                                    ELEMENT if i else PAGE))
+        kind = PAGE if i == 0 else PART if element.name in _PARTS else ELEMENT
+        token = found.setdefault(element.key, Token(element.key, elements[element.parent].key if i else 0, kind))
         times[element.key] += 1
         token.own += own[i]
         token.linked += linked[i]
@@ -228,9 +229,9 @@ def deduce(found: list[Token]) -> tuple[int, list[int]]:
     Tokens whose class has no second token are left out of the template; what
     they hold belongs to the element around them.
     """
-    sizes = Counter(t.vector for t in found)
+    sizes = Counter((t.support, t.vector) for t in found)
     every = {t.key: t for t in found}
-    nodes = {t.key: t for t in found if t.kind == PAGE or sizes[t.vector] >= LEAST_TOKENS}
+    nodes = {t.key: t for t in found if t.kind == PAGE or sizes[t.support, t.vector] >= LEAST_TOKENS}
     above: dict[int, int] = {}
     for token in nodes.values():
         passed, parent = [], token.parent
@@ -254,19 +255,21 @@ def deduce(found: list[Token]) -> tuple[int, list[int]]:
 
     article = nodes[0]
     while article.marked < 2:
-        slots = [t for t in article.inner if t.kind == ELEMENT]
+        slots = [t for t in article.inner if t.kind == PART]
         holders = [t for t in slots if t.marked]
         if not holders and not article.marked:
-            parts = sorted((t for t in slots if t.inner or t.linked or filled(t)), key=lambda t: (-filled(t), t.key))
-            rest = [filled(t) for t in parts[1:]] + [filled(article) - sum(map(filled, parts))]
-            if parts and filled(parts[0]) > CLEAR_LEAD * max(rest):
-                holders = parts[:1]
+            slots.sort(key=lambda t: (-filled(t), t.key))
+            if slots:
+                # Text beside all slots, without that of pages which lack the first.
+                beside = filled(article) * slots[0].support // article.support - sum(map(filled, slots))
+                if filled(slots[0]) > CLEAR_LEAD * max(beside, *map(filled, slots[1:]), 0):
+                    holders = slots[:1]
         if len(holders) != 1:
             break
         article = holders[0]
     if article.marked:
         return article.key, []
-    return article.key, [t.key for t in order if t.kind == TEXT or t.kind == ELEMENT and t.linked > filled(t)]
+    return article.key, [t.key for t in order if t.kind == TEXT or t.kind != PAGE and t.linked > filled(t)]
 
 
 def fill(page: str, article: int | None, left_out: frozenset[int]) -> str:
@@ -285,6 +288,14 @@ def fill(page: str, article: int | None, left_out: frozenset[int]) -> str:
     return "\n".join(b.text for b in marked or kept)
 
 
+def busy_hosts(hosts: DataFrame) -> DataFrame:
+    """``host``, ``pages`` and ``slices`` of the hosts with more than one page in
+    ``SLICES``, of which there are fewer than ``SLICES``."""
+    total = hosts.agg(F.sum("pages")).first()[0] or 1
+    return hosts.where(F.col("pages") * SLICES > total).select(
+        "host", "pages", F.ceil(F.col("pages") * SLICES / F.lit(total)).cast("int").alias("slices"))
+
+
 def templates(pages: DataFrame) -> DataFrame:
     """``host``, ``pages``, ``article`` and ``left_out`` (see ``deduce``) for each
     host of ``pages`` (``host``, ``page_id``, ``html``).
@@ -316,6 +327,10 @@ def templates(pages: DataFrame) -> DataFrame:
         # A few pages that mark an article don't speak for the others.
         F.when(2 * F.count_if(F.col("marked") > 0) >= F.count("*"), F.max("marked")).otherwise(0).alias("marked")))
     whole = found.where(F.col("kind") == PAGE).select("host", F.col("support").alias("pages"))
+    # The many rare tokens of busy hosts go first, before a host's tokens meet in one task.
+    most = busy_hosts(whole).select("host", F.col("pages").alias("most"))
+    found = found.join(F.broadcast(most), "host", "left").where(
+        F.col("most").isNull() | (F.col("support") >= LEAST_SHARE * F.col("most"))).drop("most")
     valid = found.join(whole, "host").where(
         (F.col("support") >= LEAST_SHARE * F.col("pages"))
         & ((F.col("kind") != TEXT) | (F.col("pages") >= LEAST_PAGES)))
@@ -323,7 +338,7 @@ def templates(pages: DataFrame) -> DataFrame:
 
     def nest(batches):
         for batch in batches:
-            plans = [deduce([Token(*(t[n] for n in names[:6]), vector=(t["support"], t["vector"])) for t in host])
+            plans = [deduce([Token(*(t[n] for n in names)) for t in host])
                      for host in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([p[0] for p in plans], pa.int64()),
@@ -347,10 +362,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html",
                          host_of(F.col("url")).alias("host"))
     known = templates(pages)
-    # Pages of busy hosts are dealt over several tasks. There are fewer than SLICES such hosts.
-    total = known.agg(F.sum("pages")).first()[0] or 0
-    busy = known.where(F.col("pages") * SLICES > total).select(
-        "host", F.ceil(F.col("pages") * SLICES / F.lit(max(total, 1))).cast("int").alias("slices"))
+    # Pages of busy hosts are dealt over several tasks.
+    busy = busy_hosts(known).select("host", "slices")
     one = F.coalesce("slices", F.lit(1))
     known = known.join(F.broadcast(busy), "host", "left").select(
         "host", "article", "left_out", F.explode(F.sequence(F.lit(0), one - 1)).alias("slice"))

@@ -53,4 +53,4 @@ def test_tokens_found_on_the_same_pages_nest():
     assert [(b.text, b.linked) for b in blocks] == [("One", False), ("Number two three", False), ("Home", True)]
     assert elements[2].key == elements[3].key and elements[1].key != elements[4].key
     article, left_out = main_text.deduce([t for t, _ in main_text.tokens(elements, blocks) if t.kind != main_text.TEXT])
-    assert article == elements[1].key and left_out == []
+    assert article == elements[1].key and left_out == [elements[4].key]
