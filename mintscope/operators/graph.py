@@ -102,3 +102,61 @@ def chain_ends(links: DataFrame) -> DataFrame:
     return done.unionByName(
         entries.join(smallest.withColumnRenamed("node", "end"), "end")
         .select("node", F.col("component").alias("end"), "steps", F.lit(True).alias("in_cycle")))
+
+
+def _least_source(links: DataFrame) -> DataFrame:
+    """``node`` and ``least``, the smallest node that leads to it (or itself).
+
+    What leads to a node's smallest source leads to the node too, so the ways
+    looked along grow with every turn.
+    """
+    found = _stored(links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+                    .select("node", F.col("node").alias("least")))
+    while True:
+        sources = found.select(F.col("node").alias("a"), F.col("least").alias("source"))
+        arriving = links.join(sources, "a").select(F.col("b").alias("node"), "source")
+        further = found.select("node", F.col("least").alias("a")).join(sources, "a").select("node", "source")
+        least = arriving.unionByName(further).groupBy("node").agg(F.min("source").alias("source"))
+        after = _stored(found.join(least, "node").select(
+            "node", F.least("least", "source").alias("least"), (F.col("source") < F.col("least")).alias("changed")))
+        found = after.select("node", "least")
+        if after.where("changed").isEmpty():
+            return found
+
+
+def circles(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``node`` and ``circle`` (the smallest node of its group) for every node from
+    which ``links``, followed from ``a`` to ``b``, lead back to it.
+
+    Two nodes are in one group exactly if each leads to the other. A node linked
+    to itself is in a circle even if alone. Links with a NULL end are ignored.
+
+    Nodes without a link in or without one out are removed until there are none.
+    Of the rest, all nodes with the same smallest source are looked at together:
+    those that lead back to it are its group, and the others go into the next turn.
+    """
+    every = _stored(links.select(F.col(a).alias("a"), F.col(b).alias("b"))
+                    .where("a is not null and b is not null").distinct())
+    found = every.select(F.col("a").alias("node"), F.col("b").alias("circle")).where("node = circle").limit(0)
+    left, before = every.where("a <> b"), -1
+    while (now := left.count()) > 0:
+        if now != before:
+            before = now
+            left = _stored(left.join(left.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
+                           .join(left.select(F.col("a").alias("b")).distinct(), "b", "left_semi").select("a", "b"))
+            continue
+        first = _least_source(left)
+        within = _stored(left.join(first.select(F.col("node").alias("a"), F.col("least").alias("_a")), "a")
+                         .join(first.select(F.col("node").alias("b"), F.col("least").alias("_b")), "b")
+                         .where("_a = _b").select("a", "b"))
+        last = _least_source(within.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        closed = _stored(first.join(last, ["node", "least"]).select("node", F.col("least").alias("circle")))
+        found = found.unionByName(closed)
+        done = closed.select("node")
+        left = _stored(within.join(done.withColumnRenamed("node", "a"), "a", "left_anti")
+                       .join(done.withColumnRenamed("node", "b"), "b", "left_anti").select("a", "b"))
+        before = -1
+    ends = (every.join(found.select(F.col("node").alias("a"), F.col("circle").alias("_a")), "a", "left")
+            .join(found.select(F.col("node").alias("b"), F.col("circle").alias("_b")), "b", "left"))
+    return (ends.withColumn("circle", F.coalesce("_a", "a")).where(F.col("circle") == F.coalesce("_b", "b"))
+            .select(F.explode(F.array("a", "b")).alias("node"), "circle").distinct())

@@ -3,10 +3,15 @@ they are worth."""
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintscope.functions import ZERO_ADDRESS
+from mintscope.operators.graph import circles
 from mintscope.operators.trades import price_in_usd, trades_of_standard
 
 TOKEN = ["nft_contract_address", "nft_token_id"]
@@ -138,3 +143,70 @@ def settlement(trades: DataFrame, transfers: DataFrame) -> DataFrame:
               .when(F.coalesce(F.array_contains(reached, F.col("buyer")), F.lit(False)), "delivered").otherwise("diverted"))
     return (trades.join(moves, ["tx_hash", *TOKEN], "left")
             .select("tx_hash", "block_time", "platform", *TOKEN, "buyer", "seller", status.alias("status")))
+
+
+def sale_circles(trades: DataFrame) -> DataFrame:
+    """Wallets among which a token was sold round in a circle, one row per token
+    and circle: its smallest wallet, its wallets and sales, the times of the first
+    and last of these, and their USD volume (0 if no price is known).
+
+    The order of the sales in time doesn't matter. A single wallet is a circle if
+    it sold the token to itself. Trades with a NULL party are ignored.
+    """
+    trades = trades.where("seller is not null and buyer is not null")
+    ends = trades.select(F.struct(*TOKEN, F.col("seller").alias("wallet")).alias("a"),
+                         F.struct(*TOKEN, F.col("buyer").alias("wallet")).alias("b"))
+    found = circles(ends).select("node.*", F.col("circle.wallet").alias("circle"))
+    sizes = found.groupBy(*TOKEN, "circle").agg(F.count(F.lit(1)).alias("wallets"))
+    inside = (trades.join(found.withColumnRenamed("wallet", "seller"), [*TOKEN, "seller"])
+              .join(found.withColumnsRenamed({"wallet": "buyer", "circle": "to"}), [*TOKEN, "buyer"])
+              .where(F.col("circle") == F.col("to")))
+    volumes = inside.groupBy(*TOKEN, "circle").agg(
+        F.count(F.lit(1)).alias("sales"), F.min("block_time").alias("first_sale"), F.max("block_time").alias("last_sale"),
+        F.coalesce(F.sum("usd_amount"), F.lit(0.0)).alias("usd_volume"))
+    return sizes.join(volumes, [*TOKEN, "circle"]).select(
+        *TOKEN, "circle", "wallets", "sales", "first_sale", "last_sale", "usd_volume")
+
+
+def price_index(resold: DataFrame) -> DataFrame:
+    """Weekly price level of the market from resales (see ``resales``): 100 in the
+    first week.
+
+    The levels fit the logarithms of all price ratios with the least sum of squared
+    errors. Resales within one week, and those without two prices above 0, say
+    nothing. A week that no chain of resales connects with the first one has no
+    level. ``resales`` counts those that begin or end in the week.
+
+    Resales are summed per pair of weeks, so what is solved here grows with the
+    calendar only.
+    """
+    week = {name: F.to_date(F.date_trunc("week", name)) for name in ("bought_at", "sold_at")}
+    pairs = (resold.where("bought_usd > 0 and sold_usd > 0")
+             .select(week["bought_at"].alias("bought"), week["sold_at"].alias("sold"),
+                     (F.log("sold_usd") - F.log("bought_usd")).alias("growth"))
+             .where("bought <> sold").groupBy("bought", "sold")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("growth").alias("growth")).collect())
+    times: dict = defaultdict(int)
+    near: dict = defaultdict(set)
+    for p in pairs:
+        for one, other in ((p.bought, p.sold), (p.sold, p.bought)):
+            times[one] += p.n
+            near[one].add(other)
+    weeks = sorted(times)
+    linked = weeks[:1]
+    seen = set(linked)
+    for one in linked:
+        linked.extend(near[one] - seen)
+        seen |= near[one]
+    # Normal equations of the fit, without the first week, whose level is 0.
+    place = {w: i for i, w in enumerate(sorted(linked))}
+    weights, growth = np.zeros((len(place), len(place))), np.zeros(len(place))
+    for p in pairs:
+        if p.bought in place:
+            i, j = place[p.bought], place[p.sold]
+            weights[[i, j], [i, j]] += p.n
+            weights[[i, j], [j, i]] -= p.n
+            growth[[i, j]] += -p.growth, p.growth
+    levels = [0.0, *np.linalg.solve(weights[1:, 1:], growth[1:])]
+    rows = [(w, 100 * math.exp(levels[place[w]]) if w in place else None, times[w]) for w in weeks]
+    return resold.sparkSession.createDataFrame(rows, "week date, price_index double, resales long")

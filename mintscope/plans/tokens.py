@@ -22,6 +22,19 @@ def resale_profits(spark: SparkSession, root: str) -> DataFrame:
     return tokens.resales(tokens.priced_token_trades(t.nft_trades, t.nft_collections, t.erc20_tokens, t.usd_prices))
 
 
+def market_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly price index of the whole market from what the same tokens fetched at
+    successive sales, so that a changing mix of tokens doesn't move it."""
+    return tokens.price_index(resale_profits(spark, root))
+
+
+def token_circles(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of wallets among which one NFT was sold round in a circle, on any
+    venues, with the volume made that way."""
+    t = _tables(spark, root)
+    return tokens.sale_circles(tokens.priced_token_trades(t.nft_trades, t.nft_collections, t.erc20_tokens, t.usd_prices))
+
+
 def collection_holders(spark: SparkSession, root: str) -> DataFrame:
     """Per collection, its tokens, their distinct holders and the largest holding,
     replayed from all transfers; burnt tokens don't count."""
