@@ -5,13 +5,17 @@ Words are counted from the start. A longer phrase is counted from the scan
 after both its subphrases (all but the last word, all but the first) have
 reached the threshold, and until it has seen every shard once. So lengths are
 counted side by side, and phrases that cannot be frequent mostly never.
+
+Phrases are counted by their hashes. The documents are also dealt into groups,
+and one group that holds the phrase is kept with its count. Only documents of
+that group are asked for its text.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,8 @@ from mintscope.llm.words import as_bytes, chunks, mix, split_words
 SHARDS = 2
 UNKNOWN = "und"
 HELD_KEYS = 1 << 20
+GROUP_BITS = 8
+NAMED_AT_ONCE = 1 << 22
 
 _NAMES = ["key", "lang", "phrase", "n"]
 
@@ -63,11 +69,13 @@ class Phrases:
         return [b" ".join(data[a:b].split()).decode() for a, b in zip(low, high)]
 
 
-def _batches_of(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[list[str], Phrases]]:
+def _batches_of(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[list[str], np.ndarray, Phrases]]:
+    """Languages, the group of every word, and the phrases of some documents at a time."""
     for batch in batches:
-        langs, texts = batch.column(0).to_pylist(), as_bytes(batch.column(1))
+        langs, texts, groups = batch.column(0).to_pylist(), as_bytes(batch.column(1)), batch.column(2).to_numpy()
         for low, high in chunks(texts):
-            yield langs[low:high], Phrases(langs[low:high], texts[low:high], longest)
+            found = Phrases(langs[low:high], texts[low:high], longest)
+            yield langs[low:high], np.repeat(groups[low:high].astype(np.uint8), np.diff(found.words.first)), found
 
 
 def _tag(length: int, began: int) -> int:
@@ -82,8 +90,9 @@ def _scan(step: int, shards: int, longest: int, reached):
         return held[:-1] & held[1:]
 
     def rows(found: Phrases) -> Iterator[tuple[int, np.ndarray]]:
+        """Tag and places of the phrases to count."""
         if step < shards and found.keys:
-            yield _tag(1, 0), found.keys[0]
+            yield _tag(1, 0), np.arange(len(found.keys[0]))
         for length in range(2, len(found.keys) + 1):
             place = np.flatnonzero(found.whole[length - 1] & active(found, length, step))
             began = np.full(len(place), step)
@@ -93,26 +102,34 @@ def _scan(step: int, shards: int, longest: int, reached):
                 fresh = ~active(found, length, step - shards)[place]
                 place, began = place[fresh], began[fresh]
             for u in np.unique(began):
-                yield _tag(length, int(u)), found.keys[length - 1][place[began == u]]
-
-    def packed(tag: int, keys: list[np.ndarray]) -> pa.RecordBatch:
-        key, n = np.unique(np.concatenate(keys), return_counts=True)
-        return pa.RecordBatch.from_pydict({"key": key, "tag": np.full(len(key), tag, dtype=np.int32), "n": n})
+                yield _tag(length, int(u)), place[began == u]
+
+    def packed(tag: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, groups = map(np.concatenate, zip(*held))
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([np.ones(min(len(keys), 1), dtype=bool), keys[1:] != keys[:-1]]))
+        least = np.minimum.reduceat(groups[order], first) if len(first) else groups
+        return pa.RecordBatch.from_pydict({
+            "key": keys[first], "tag": np.full(len(first), tag, dtype=np.int32),
+            "n": np.diff(first, append=len(keys)), "doc_group": least.astype(np.int16)})
 
     def count(batches):
-        held: dict[int, list[np.ndarray]] = {}
-        for _, found in _batches_of(batches, longest):
-            for tag, keys in rows(found):
-                held.setdefault(tag, []).append(keys)
-                if sum(map(len, held[tag])) > HELD_KEYS:
+        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for _, groups, found in _batches_of(batches, longest):
+            for tag, place in rows(found):
+                length = tag & 63
+                held.setdefault(tag, []).append((found.keys[length - 1][place], groups[place]))
+                if sum(len(keys) for keys, _ in held[tag]) > HELD_KEYS:
                     yield packed(tag, held.pop(tag))
-        for tag, keys in held.items():
-            yield packed(tag, keys)
+        for tag, rest in held.items():
+            yield packed(tag, rest)
     return count
 
 
 def _count(docs: DataFrame, longest: int, least: int, shards: int) -> DataFrame:
-    """``key``, ``length`` and ``n`` of all phrases with ``n`` of at least ``least``."""
+    """``key``, ``length`` and ``n`` of all phrases with ``n`` of at least ``least``,
+    and the first ``doc_group`` of those whose documents hold it."""
     spark = docs.sparkSession
     length, began = F.col("tag").bitwiseAND(63), F.shiftright("tag", 6)
     none = np.zeros_like(key_filter(spark.range(0), "id"))
@@ -125,33 +142,37 @@ def _count(docs: DataFrame, longest: int, least: int, shards: int) -> DataFrame:
             idle = 0
             shard = docs.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == step % shards)
             new = map_batches(shard, _scan(step, shards, longest, spark.sparkContext.broadcast(reached)),
-                              "key long, tag int, n long")
+                              "key long, tag int, n long, doc_group short")
             new = new if totals is None else totals.unionByName(new)
             # Phrases that have seen all shards and are rare are done with.
-            totals = store(new.groupBy("key", "tag").agg(F.sum("n").alias("n"))
+            totals = store(new.groupBy("key", "tag").agg(F.sum("n").alias("n"), F.min("doc_group").alias("doc_group"))
                            .where((F.col("n") >= least) | (began + shards - 1 > step)))
             reached.append([key_filter(totals.where((length == k) & (F.col("n") >= least)), "key")
                             for k in range(1, longest)])
         step += 1
-    return totals.where(F.col("n") >= least).select("key", length.alias("length"), "n")
+    return totals.where(F.col("n") >= least).select("key", length.alias("length"), "n", "doc_group")
 
 
 def _names(longest: int, wanted):
-    """Language and text of the phrases that ``wanted`` may hold, and the number
-    of words of each language (without key and text)."""
+    """Language and text of the phrases that ``wanted`` may hold with the group of
+    their document, and the number of words of each language (without key and text)."""
     def find(batches):
         seen = np.zeros(HELD_KEYS, dtype=np.int64)
-        for langs, found in _batches_of(batches, longest):
+        for langs, groups, found in _batches_of(batches, longest):
             number = np.diff(found.words.first)
             yield pa.RecordBatch.from_arrays([pa.nulls(len(langs), pa.int64()), pa.array(langs, pa.string()),
                                               pa.nulls(len(langs), pa.string()), pa.array(number)], _NAMES)
             for length in range(1, len(found.keys) + 1):
                 place = np.flatnonzero(found.whole[length - 1])
-                key, first = np.unique(found.keys[length - 1][place], return_index=True)
+                key = found.keys[length - 1][place]
+                pair = key ^ (groups[place].astype(np.int64) << 32)
+                held = np.flatnonzero(may_hold(wanted.value[0], pair))
+                held = held[may_hold(wanted.value[1], (pair[held].view(np.uint64) >> np.uint64(17)).view(np.int64))]
+                key, first = np.unique(key[held], return_index=True)
                 slot = key & (HELD_KEYS - 1)
-                new = (seen[slot] != key) & may_hold(wanted.value, key)
+                new = seen[slot] != key
                 seen[slot[new]] = key[new]
-                key, place = key[new], place[first[new]]
+                key, place = key[new], place[held[first[new]]]
                 doc = np.searchsorted(found.words.first, place, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key), pa.array(langs, pa.string()).take(pa.array(doc)),
@@ -159,6 +180,23 @@ def _names(longest: int, wanted):
     return find
 
 
+def _named(docs: DataFrame, counts: DataFrame, longest: int) -> DataFrame:
+    """What ``_names`` finds for all ``counts``. Of very many phrases, those of some
+    groups of documents are looked up at a time, so that the bit tables stay sparse."""
+    context = docs.sparkSession.sparkContext
+    turns = min(1 + counts.count() // NAMED_AT_ONCE, 1 << GROUP_BITS)
+    pair = F.col("key").bitwiseXOR(F.shiftleft(F.col("doc_group").cast("long"), 32))
+    found = []
+    for turn in range(turns):
+        now = F.col("doc_group") % turns == turn
+        pairs = counts.where(now).select(pair.alias("pair"))
+        wanted = context.broadcast((key_filter(pairs, "pair"),
+                                    key_filter(pairs.select(F.shiftrightunsigned("pair", 17).alias("pair")), "pair")))
+        found.append(store(map_batches(docs.where(now), _names(longest, wanted),
+                                       "key long, lang string, phrase string, n long")))
+    return reduce(DataFrame.unionByName, found)
+
+
 def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10,
                      shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
     """``lang``, ``phrase``, ``length`` and ``f`` of every phrase of up to ``longest``
@@ -170,10 +208,11 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10,
     ``.,;:!?`` or a line end. Occurrences may overlap; repeated rows count each
     time. ``phrase`` has one space between words.
     """
-    docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where("text is not null")
+    docs = docs.where("text is not null").select(
+        F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text",
+        F.shiftrightunsigned(F.xxhash64("text"), 64 - GROUP_BITS).cast("short").alias("doc_group"))
     counts = store(_count(docs, longest, least, shards))
-    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(counts, "key"))
-    names = store(map_batches(docs, _names(longest, wanted), "key long, lang string, phrase string, n long"))
+    names = _named(docs, counts, longest)
     named = names.where("key is not null").select("key", "lang", "phrase").dropDuplicates(["key"])
     return (store(counts.withColumnRenamed("n", "f").join(named, "key").select("lang", "phrase", "length", "f")),
             names.where("key is null").groupBy("lang").agg(F.sum("n").alias("n")).where("n > 0"))

@@ -76,3 +76,29 @@ def test_ranked_phrases_equal_plain_version(spark, longest, top):
 
 def test_no_documents_give_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_texts_of_phrases_are_looked_up_in_few_documents(spark, monkeypatch):
+    found = []
+
+    def store(df):
+        found.append(kept(df))
+        return found[-1]
+
+    kept = collocations.store
+    monkeypatch.setattr(collocations, "store", store)
+    common = " ".join(f"word{k}" for k in range(40))
+    docs = spark.createDataFrame([("en", f"{common}. {k}", 1, 1) for k in range(640)], DOCS).repartition(16)
+    phrases, _ = collocations.frequent_phrases(docs)
+    assert phrases.count() == 40 + 39 + 38
+    texts = [df.where("key is not null").count() for df in found if {"key", "phrase"} <= set(df.columns)]
+    assert 117 <= sum(texts) <= 8 * 117
+
+
+def test_phrases_looked_up_in_several_turns(spark, monkeypatch):
+    docs = speech(9)
+    monkeypatch.setattr(collocations, "NAMED_AT_ONCE", 1000)
+    phrases, sizes = collocations.frequent_phrases(spark.createDataFrame(docs, DOCS), 3, 7)
+    f, n = counted(docs, 3)
+    assert {(r.lang, *r.phrase.split(" ")): r.f for r in phrases.collect()} == {p: a for p, a in f.items() if a >= 7}
+    assert dict(sizes.collect()) == {lang: a for lang, a in n.items() if a}
