@@ -1,5 +1,10 @@
 """Graphs held as tables of links: groups of connected nodes, and where chains
-of single steps end."""
+of single steps end.
+
+Every turn joins tables that shrink or stay as large as the graph. All are merged
+where they lie: broadcasting the smaller ones would take each through the driver,
+turn after turn.
+"""
 
 from __future__ import annotations
 
@@ -39,19 +44,21 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         before = now
         either = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = either.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = _stored(either.where("b > a").join(smallest, "a")
+        larger = _stored(either.where("b > a").hint("merge").join(smallest, "a")
                          .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
         smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
-        links = _stored(larger.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = _stored(larger.hint("merge").join(smallest, "a").where("b <> m")
+                        .select(F.col("b").alias("a"), F.col("m").alias("b"))
                         .unionByName(smallest.select("a", F.col("m").alias("b"))).distinct())
     found = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    return (nodes.hint("merge").join(found, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
 
 
 def _double(steps: DataFrame) -> DataFrame:
     """Every node as many steps further as the node it has reached."""
     ahead = steps.select(F.col("node").alias("end"), F.col("end").alias("_end"), F.col("steps").alias("_steps"))
-    return _stored(steps.join(ahead, "end", "left").select(
+    return _stored(steps.hint("merge").join(ahead, "end", "left").select(
         "node", F.coalesce("_end", "end").alias("end"),
         (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"), F.col("_end").isNotNull().alias("open")))
 
@@ -93,14 +100,15 @@ def chain_ends(links: DataFrame) -> DataFrame:
     while (now := circling.select("end").distinct().count()) != before:
         before, circling = now, _double(circling)
     on_cycle = _stored(circling.select(F.col("end").alias("node")).distinct())
-    inside = links.join(on_cycle, "node", "left_semi")
+    inside = links.hint("merge").join(on_cycle, "node", "left_semi")
     smallest = _stored(connected_components(inside, "node", "next"))
     # Without the steps within cycles, the other chains end where they enter one.
-    entering = _follow(links.join(circling, "node", "left_semi").join(on_cycle, "node", "left_anti"))
+    entering = _follow(links.hint("merge").join(circling, "node", "left_semi")
+                       .hint("merge").join(on_cycle, "node", "left_anti"))
     entries = (entering.select("node", "end", "steps")
                .unionByName(on_cycle.select("node", F.col("node").alias("end"), F.lit(0).cast("long").alias("steps"))))
     return done.unionByName(
-        entries.join(smallest.withColumnRenamed("node", "end"), "end")
+        entries.hint("merge").join(smallest.withColumnRenamed("node", "end"), "end")
         .select("node", F.col("component").alias("end"), "steps", F.lit(True).alias("in_cycle")))
 
 
@@ -114,10 +122,11 @@ def _least_source(links: DataFrame) -> DataFrame:
                     .select("node", F.col("node").alias("least")))
     while True:
         sources = found.select(F.col("node").alias("a"), F.col("least").alias("source"))
-        arriving = links.join(sources, "a").select(F.col("b").alias("node"), "source")
-        further = found.select("node", F.col("least").alias("a")).join(sources, "a").select("node", "source")
+        arriving = links.hint("merge").join(sources, "a").select(F.col("b").alias("node"), "source")
+        further = (found.select("node", F.col("least").alias("a")).hint("merge").join(sources, "a")
+                   .select("node", "source"))
         least = arriving.unionByName(further).groupBy("node").agg(F.min("source").alias("source"))
-        after = _stored(found.join(least, "node").select(
+        after = _stored(found.hint("merge").join(least, "node").select(
             "node", F.least("least", "source").alias("least"), (F.col("source") < F.col("least")).alias("changed")))
         found = after.select("node", "least")
         if after.where("changed").isEmpty():
@@ -142,21 +151,24 @@ def circles(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     while (now := left.count()) > 0:
         if now != before:
             before = now
-            left = _stored(left.join(left.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
-                           .join(left.select(F.col("a").alias("b")).distinct(), "b", "left_semi").select("a", "b"))
+            left = _stored(left.hint("merge").join(left.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
+                           .hint("merge").join(left.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
+                           .select("a", "b"))
             continue
         first = _least_source(left)
-        within = _stored(left.join(first.select(F.col("node").alias("a"), F.col("least").alias("_a")), "a")
-                         .join(first.select(F.col("node").alias("b"), F.col("least").alias("_b")), "b")
+        within = _stored(left
+                         .hint("merge").join(first.select(F.col("node").alias("a"), F.col("least").alias("_a")), "a")
+                         .hint("merge").join(first.select(F.col("node").alias("b"), F.col("least").alias("_b")), "b")
                          .where("_a = _b").select("a", "b"))
         last = _least_source(within.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        closed = _stored(first.join(last, ["node", "least"]).select("node", F.col("least").alias("circle")))
+        closed = _stored(first.hint("merge").join(last, ["node", "least"])
+                         .select("node", F.col("least").alias("circle")))
         found = found.unionByName(closed)
         done = closed.select("node")
-        left = _stored(within.join(done.withColumnRenamed("node", "a"), "a", "left_anti")
-                       .join(done.withColumnRenamed("node", "b"), "b", "left_anti").select("a", "b"))
+        left = _stored(within.hint("merge").join(done.withColumnRenamed("node", "a"), "a", "left_anti")
+                       .hint("merge").join(done.withColumnRenamed("node", "b"), "b", "left_anti").select("a", "b"))
         before = -1
-    ends = (every.join(found.select(F.col("node").alias("a"), F.col("circle").alias("_a")), "a", "left")
-            .join(found.select(F.col("node").alias("b"), F.col("circle").alias("_b")), "b", "left"))
+    ends = (every.hint("merge").join(found.select(F.col("node").alias("a"), F.col("circle").alias("_a")), "a", "left")
+            .hint("merge").join(found.select(F.col("node").alias("b"), F.col("circle").alias("_b")), "b", "left"))
     return (ends.withColumn("circle", F.coalesce("_a", "a")).where(F.col("circle") == F.coalesce("_b", "b"))
             .select(F.explode(F.array("a", "b")).alias("node"), "circle").distinct())

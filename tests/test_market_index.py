@@ -39,6 +39,23 @@ def test_circles_equal_mutual_reachability(spark):
     assert len(found) == len(expected) and dict(found) == expected
 
 
+def test_no_turn_sends_a_table_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def snapshot(df, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return kept(df, **options)
+
+    kept = graph.snapshot
+    monkeypatch.setattr(graph, "snapshot", snapshot)
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 4)], "a int, b int")
+    graph.snapshot(graph.circles(links))
+    graph.snapshot(graph.connected_components(links))
+    graph.snapshot(graph.chain_ends(spark.createDataFrame([(1, 2), (2, 3), (3, 2), (7, 8)], "node int, next int")))
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_a_token_sold_round(spark):
     a, b, c, d = map(addr, range(1, 5))
 
